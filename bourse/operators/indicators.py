@@ -25,52 +25,45 @@ from pyspark.sql import functions as F
 from bourse.functions import pct_change, round_ratio
 from bourse.schemas import AVERAGES, CHANGE_HORIZONS, FACT_COLUMNS
 
-BY_SYMBOL = Window.partitionBy("symbol").orderBy("date")
-
+def by_symbol() -> Window:
+    """The window every indicator shares: a symbol's rows in date order."""
+    return Window.partitionBy("symbol").orderBy("date")
 
 def _first_close() -> Column:
-    return F.first("close").over(BY_SYMBOL.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
+    return F.first("close").over(by_symbol().rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 def trailing_change(n: int, close: str = "close") -> Column:
     """First-to-last percent change over the row and up to ``n`` rows before it."""
-    base = F.coalesce(F.lag(close, n).over(BY_SYMBOL), _first_close())
+    base = F.coalesce(F.lag(close, n).over(by_symbol()), _first_close())
     return pct_change(F.col(close), base)
 
-
 def trailing_average(n: int) -> Column:
     """Mean close of the row and up to ``n`` rows before it, exactly rounded."""
-    frame = BY_SYMBOL.rowsBetween(-n, Window.currentRow)
+    frame = by_symbol().rowsBetween(-n, Window.currentRow)
     return round_ratio(F.sum("close").over(frame), F.count("close").over(frame))
 
-
 def with_changes(series: DataFrame, horizons=CHANGE_HORIZONS) -> DataFrame:
     return series.select("*", *[trailing_change(n).alias(name) for name, n in horizons])
 
-
 def with_averages(trading: DataFrame, averages=AVERAGES) -> DataFrame:
     return trading.select("*", *[trailing_average(n).alias(name) for name, n in averages])
 
-
 def price_changes(series: DataFrame) -> DataFrame:
     """Percent change against 1, 7, 31, 183 and 365 rows back, for every series row."""
     cols = ["symbol", "date"] + [name for name, _ in CHANGE_HORIZONS]
     return with_changes(series).select(*cols)
 
-
 def moving_averages(series: DataFrame, dayoff_col: str = "dayoff") -> DataFrame:
     """MA10, MA20 and MA50 over trading rows (``dayoff`` = No) only."""
     trading = series.where(F.col(dayoff_col) == "No")
     return with_averages(trading).select("symbol", "date", "close", "ma10", "ma20", "ma50")
 
-
 def horizon_change(series: DataFrame, n: int = 20) -> DataFrame:
     """First-to-last percent change over a trailing frame of ``n + 1`` rows."""
     if n < 1:
         raise ValueError("n must be a positive integer")
     return series.select("symbol", "date", trailing_change(n).alias("change"))
 
-
 def facts(
     series: DataFrame,
     start: str | None = None,
@@ -90,7 +83,6 @@ def facts(
         out = out.where(F.col("date") <= F.lit(end).cast("date"))
     return out.select(*FACT_COLUMNS)
 
-
 def indicator_join(raw_history: DataFrame) -> DataFrame:
     """The original job's shape: averages and changes computed as two branches
     of the unrepaired history and joined on (symbol, date).
