@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bourse.operators import indicators as I
 from bourse.operators import reports as R
-from bourse.operators import sketches
+from bourse.operators import signals, sketches
 from bourse.plans import inputs
 from bourse.plans.inputs import facts_cte, series_cte
 from bourse.schemas import FACT_COLUMNS
@@ -196,3 +197,37 @@ j AS (SELECT f.*, upper(trim(l.index_code)) AS index_code FROM facts f JOIN list
       WHERE l.index_code IS NOT NULL)
 {_breadth_sql('j', 'index_code')}
 """
+
+
+# ---------------------------------------------------------------------------
+# Signals.
+
+
+def rsi_indicator(spark: SparkSession, root: str, n: int = 14) -> DataFrame:
+    """Relative strength index over the last ``n`` trading-row changes."""
+    return signals.rsi(inputs.series(spark, root), n)
+
+
+def direction_forecast(spark: SparkSession, root: str, cutoff: str = "2026-01-01") -> DataFrame:
+    """Probability that each symbol's next trading row closes higher, from a
+    model trained on the sessions before ``cutoff`` and scored after it."""
+    series = inputs.series(spark, root)
+    features = signals.direction_features(I.facts(series), signals.rsi(series))
+    return signals.direction_forecast(features, cutoff)
+
+
+def _rsi_sql(n: int = 14) -> str:
+    return f"""WITH {series_cte()},
+t AS (SELECT symbol, date, close, close - lag(close) OVER (PARTITION BY symbol ORDER BY date) AS diff
+      FROM series WHERE dayoff = 'No'),
+g AS (SELECT symbol, date, close,
+        avg(greatest(diff, 0)) OVER w AS gain, avg(greatest(-diff, 0)) OVER w AS loss, count(diff) OVER w AS changes
+      FROM t WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW))
+SELECT symbol, date, close,
+       CASE WHEN changes < {n} THEN NULL WHEN loss = 0 AND gain = 0 THEN 50.0 WHEN loss = 0 THEN 100.0
+            ELSE round(100.0 - 100.0 / (1.0 + gain / loss), 2) END AS rsi
+FROM g
+"""
+
+
+RSI_INDICATOR_SQL = _rsi_sql()
