@@ -38,7 +38,7 @@ def whole_number(c: Column | str) -> Column:
 
     ``22400.0`` gives 22400: integers written with a decimal point are accepted.
     """
-    d = F.trim(_col(c)).try_cast("decimal(38,10)")
+    d = F.trim(_col(c)).try_cast("decimal(30,10)")
     ok = d.isNotNull() & (d >= 0) & (d == F.floor(d))
     return F.when(ok, d.try_cast("bigint"))
 
@@ -110,7 +110,7 @@ def scale_price_exact(price_text: Column | str) -> Column:
 
     ``16.15`` gives 16150.  NULL for empty, NULL or non-numeric text.
     """
-    d = F.trim(_col(price_text)).try_cast("decimal(38,12)")
+    d = F.trim(_col(price_text)).try_cast("decimal(30,12)")
     return (d * F.lit(1000)).try_cast("bigint")
 
 
@@ -119,3 +119,6 @@ def scale_price_float(price_text: Column | str) -> Column:
     crawler does it: ``16.15`` gives 16149."""
     d = F.trim(_col(price_text)).try_cast("double")
     return (d * F.lit(1000.0)).try_cast("bigint")
+
+# Decimal widths above are kept at 30 digits so that Spark's comparisons and
+# products of two decimals stay within 38 digits and never drop scale.

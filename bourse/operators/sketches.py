@@ -7,6 +7,8 @@ of a sketch, not the number of rows in the group.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,11 +52,12 @@ def heavy_hitters(valid: DataFrame, min_share: float = 0.05) -> DataFrame:
     Counting per (day, symbol) combines map-side, so a dominant symbol costs
     one partial count per task; the day totals are a second small aggregate.
     """
+    share = Fraction(str(min_share))  # compared exactly, in integers
     rows = valid.withColumn("day", folder_day("path")).where(F.col("day").isNotNull())
     per_symbol = rows.groupBy("day", "symbol").agg(F.count(F.lit(1)).alias("rows"))
     totals = per_symbol.groupBy("day").agg(F.sum("rows").alias("total"))
     return (
         per_symbol.join(totals, "day")
-        .where(F.col("rows") >= F.col("total") * F.lit(min_share))
+        .where(F.col("rows") * F.lit(share.denominator) >= F.col("total") * F.lit(share.numerator))
         .select("day", "symbol", F.col("rows").cast("bigint").alias("rows"))
     )

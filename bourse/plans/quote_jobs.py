@@ -150,3 +150,10 @@ APPROX_DISTINCT_SYMBOLS_SQL = f"""WITH {CLEAN_QUOTES_CTE}
 SELECT folder_day AS day, count(DISTINCT symbol) AS symbols FROM valid
 WHERE folder_day IS NOT NULL GROUP BY folder_day
 """
+
+FEED_HEAVY_HITTERS_SQL = f"""WITH {CLEAN_QUOTES_CTE},
+c AS (SELECT folder_day AS day, symbol, count(*) AS rows FROM valid WHERE folder_day IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT day, sum(rows) AS total FROM c GROUP BY day)
+SELECT c.day, c.symbol, c.rows FROM c JOIN t USING (day)
+WHERE c.rows * 20 >= t.total
+"""

@@ -28,7 +28,10 @@ CASES = [
     (qj.tag_dayoff, qj.TAG_DAYOFF_SQL),
     (qj.board_snapshot_asof, qj.BOARD_SNAPSHOT_ASOF_SQL),
     (qj.approx_distinct_symbols, qj.APPROX_DISTINCT_SYMBOLS_SQL),
+    (qj.feed_heavy_hitters, qj.FEED_HEAVY_HITTERS_SQL),
     (pj.parse_payloads, pj.PARSE_PAYLOADS_SQL),
+    (pj.payload_quality, pj.PAYLOAD_QUALITY_SQL),
+    (rj.rsi_indicator, rj.RSI_INDICATOR_SQL),
     (pj.scale_price, pj.SCALE_PRICE_SQL),
     (ij.moving_averages, ij.MOVING_AVERAGES_SQL),
     (ij.price_changes, ij.PRICE_CHANGES_SQL),
