@@ -14,7 +14,7 @@ SYMBOL_PATTERN = r"^[A-Z0-9]{1,10}\z"
 # A quote date is written exactly as yyyy-MM-dd.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Landing files: new_data/<year>/<month>/<day>/boardNNNNN_<yyyyMMdd>_<HHmm>.csv
-FOLDER_PATTERN = r"^new_data/([0-9]{1,4})/([0-9]{1,2})/([0-9]{1,2})/"
+FOLDER_PATTERN = r"^new_data/([0-9]{1,4}/[0-9]{1,2}/[0-9]{1,2})/"
 FETCH_TIME_PATTERN = r"_([0-9]{4})\.csv$"
 
 
@@ -37,32 +37,31 @@ def whole_number(c: Column | str) -> Column:
     bigint, anything else (``N/A``, empty, negative, fractional) is NULL.
 
     ``22400.0`` gives 22400: integers written with a decimal point are accepted.
+    Plain integer text takes a cheap integer cast; only other text is parsed
+    as a decimal.
     """
-    d = F.trim(_col(c)).try_cast("decimal(30,10)")
-    ok = d.isNotNull() & (d >= 0) & (d == F.floor(d))
-    return F.when(ok, d.try_cast("bigint"))
+    t = F.trim(_col(c))
+    plain = t.try_cast("bigint")
+    d = t.try_cast("decimal(30,10)")
+    from_decimal = F.when((d >= 0) & (d == F.floor(d)), d.try_cast("bigint"))
+    return F.when(plain.isNotNull(), F.when(plain >= 0, plain)).otherwise(from_decimal)
 
 
 def strict_date(c: Column | str) -> Column:
     """Text that is exactly ``yyyy-MM-dd`` and a real calendar day, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(DATE_PATTERN), c.try_cast("date"))
 
 
 def folder_day(path: Column | str) -> Column:
     """The landing day encoded in a ``new_data/Y/M/D/`` path (unpadded), or NULL."""
-    p = _col(path)
-    y = F.regexp_extract(p, FOLDER_PATTERN, 1)
-    m = F.regexp_extract(p, FOLDER_PATTERN, 2)
-    d = F.regexp_extract(p, FOLDER_PATTERN, 3)
-    text = F.concat_ws("-", F.lpad(y, 4, "0"), F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(p.rlike(FOLDER_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    ymd = F.regexp_extract(_col(path), FOLDER_PATTERN, 1)
+    return F.when(ymd != "", F.try_to_date(ymd, "y/M/d"))
 
 
 def fetch_hhmm(path: Column | str) -> Column:
     """Fetch time ``HHmm`` taken from the end of a landing file name, as an int."""
-    t = F.regexp_extract(_col(path), FETCH_TIME_PATTERN, 1)
-    return F.when(t != "", t.cast("int"))
+    return F.regexp_extract(_col(path), FETCH_TIME_PATTERN, 1).try_cast("int")
 
 
 def round_ratio(num: Column, den: Column) -> Column:
