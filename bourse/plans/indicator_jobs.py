@@ -108,7 +108,7 @@ def weekday_indicator_job(spark: SparkSession, root: str, as_of: str = SERIES_EN
     folder.  A rerun for the same day replaces the day's files."""
     work = work or new_work_dir(spark, "weekday")
     history = _advance_to(spark, root, as_of, f"{work}/history")
-    day_facts = I.facts(history, as_of, as_of)
+    day_facts = I.facts_for_day(history, as_of)
     write_dated_csv(day_facts, f"{work}/facts_csv", decimals=FACT_DECIMALS)
     return day_facts
 
@@ -153,7 +153,7 @@ def daily_run(spark: SparkSession, root: str, day: str = SERIES_END, work: str |
     history = _advance_to(spark, root, day, f"{work}/history")
     if is_weekend(day):
         return I.facts(history, day, day).limit(0)
-    day_facts = I.facts(history, day, day)
+    day_facts = I.facts_for_day(history, day)
     write_dated_csv(day_facts, f"{work}/facts_csv", decimals=FACT_DECIMALS)
     upsert_facts(spark, day_facts, f"{work}/data_fact")
     insert_dates(spark, date_rows(day_facts.select("date")), f"{work}/date_dim")
