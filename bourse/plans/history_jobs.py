@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from bourse.operators import history as H
 from bourse.plans import inputs
 from bourse.plans.inputs import CLEAN_HISTORY_CTE, SERIES_END, series_cte
-from bourse.sources.stored import read_history, table_exists, write_by_date
+from bourse.schemas import HISTORY_COLUMNS
+from bourse.sources.stored import HISTORY_SCHEMA, partitions_for, read_history, table_exists, write_by_date
 from bourse.storage import new_work_dir
 
 
@@ -45,8 +46,7 @@ def store_history(spark: SparkSession, path: str, new_quotes: DataFrame | None =
         q = new_quotes
         if as_of is not None:
             q = q.where(F.col("date") <= F.lit(as_of).cast("date"))
-        touched = q.select("date").distinct()
-        current = read_history(spark, path).join(touched, "date", "left_semi")
+        current = partitions_for(spark, path, q, HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
         write_by_date(H.build_series(current, q), path)
     return read_history(spark, path, as_of)
 

@@ -66,3 +66,25 @@ def read_history(spark: SparkSession, path: str, as_of: str | None = None) -> Da
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
+
+
+# Up to this many dates are listed explicitly so the scan prunes partitions;
+# a larger set falls back to a semi-join that reads every partition.
+MAX_PRUNED_DATES = 5000
+
+
+def partitions_for(spark: SparkSession, path: str, keys: DataFrame, schema: StructType | None = None,
+                   partition_col: str = "date") -> DataFrame:
+    """The stored rows of ``path`` whose ``partition_col`` occurs in ``keys``.
+
+    The distinct keys of an incremental batch are a handful of calendar
+    days, so they are listed (a bounded, small collect) and given to the scan
+    as a partition filter: only those partitions are read.  Past
+    ``MAX_PRUNED_DATES`` keys the rows are selected with a semi-join instead.
+    """
+    table = read_by_date(spark, path, schema)
+    wanted = keys.select(partition_col).distinct()
+    listed = [r[0] for r in wanted.limit(MAX_PRUNED_DATES + 1).collect()]
+    if len(listed) <= MAX_PRUNED_DATES:
+        return table.where(F.col(partition_col).isin(listed))
+    return table.join(wanted, partition_col, "left_semi")
