@@ -158,3 +158,12 @@ def test_movers_positions_and_top_k(spark):
     assert m[("month", "B")] == (2, "green")
     top = R.top_movers(R.unpivot_horizons(f), k=2).where("horizon = 'day'").collect()
     assert {(r.side, r.rank, r.symbol) for r in top} == {("down", 1, "B"), ("down", 2, "A"), ("up", 1, "A"), ("up", 2, "C")}
+
+
+def test_pandas_window_indicator_equals_native_change(spark):
+    from bourse.functions.window_udf import first_to_last_change, trailing
+
+    s = _series(spark, [100, 120, 0, 50, 37, 41, 41, 90, 13])
+    got = s.select("date", trailing(first_to_last_change, 7).alias("u"), I.trailing_change(7).alias("n"))
+    rows = got.collect()
+    assert all(r.u == r.n for r in rows)
