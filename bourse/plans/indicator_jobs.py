@@ -16,15 +16,22 @@ from bourse.functions import dayoff_of, weekday_name
 from bourse.operators import history as H
 from bourse.operators import indicators as I
 from bourse.operators.quality import feed_quality
-from bourse.operators.quotes import holiday_days
+from bourse.operators.quotes import holiday_days, quotes_by_landing_day
 from bourse.operators.replay import replay_facts
 from bourse.plans import inputs
 from bourse.plans.history_jobs import is_weekend, store_history
 from bourse.plans.inputs import SERIES_END, facts_cte, ratio_sql, series_cte
-from bourse.schemas import FACT_COLUMNS
+from bourse.schemas import FACT_COLUMNS, HISTORY_COLUMNS
 from bourse.sources.csv_files import write_dated_csv
 from bourse.sources.landing import scan_dates
-from bourse.sources.stored import read_by_date, write_by_date
+from bourse.sources.stored import (
+    HISTORY_SCHEMA,
+    partitions_for,
+    read_by_date,
+    read_history,
+    table_exists,
+    write_by_date,
+)
 from bourse.sources.warehouse import insert_dates, upsert_facts
 from bourse.storage import new_work_dir
 
@@ -252,3 +259,38 @@ marked AS (
 ),{facts_cte('marked')}
 SELECT * FROM facts
 """
+
+
+def replay_in_order(spark: SparkSession, root: str, work: str, start: str = REPLAY_START,
+                    end: str = REPLAY_END) -> DataFrame:
+    """Run the daily jobs literally, one landing day after another.
+
+    Each run adds the keys its landing folder brings that the stored history
+    lacks, stores the history (only the touched dates), and on a weekday
+    stores that day's facts.  A finished day is recorded in
+    ``{work}/finished``; a restart resumes after the last finished day.
+    Returns the stored facts.  :func:`replay_daily_runs` gives the same rows
+    in one pass and is what batch reports use.
+    """
+    hist, out, finished = f"{work}/history", f"{work}/facts", f"{work}/finished"
+    if not table_exists(spark, hist):
+        write_by_date(H.clean_history(inputs.raw_history(spark, root)), hist)
+    day = datetime.date.fromisoformat(start)
+    if table_exists(spark, finished):
+        last = spark.read.parquet(finished).agg(F.max("day")).first()[0]
+        if last is not None:
+            day = max(day, last + datetime.timedelta(days=1))
+    per_day = quotes_by_landing_day(inputs.valid_quotes(spark, root))
+    stop = datetime.date.fromisoformat(end)
+    while day <= stop:
+        arriving = per_day.where(F.col("landing_day") == F.lit(day)).drop("landing_day")
+        current = partitions_for(spark, hist, arriving, HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
+        new = arriving.join(current.select("symbol", "date"), ["symbol", "date"], "left_anti")
+        write_by_date(current.unionByName(new.withColumn("dayoff", dayoff_of("date"))), hist)
+        if not is_weekend(day.isoformat()):
+            write_by_date(I.facts_for_day(read_history(spark, hist), day.isoformat()), out)
+        spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(finished)
+        day += datetime.timedelta(days=1)
+    if not table_exists(spark, out):
+        return I.facts(read_history(spark, hist)).limit(0)
+    return read_by_date(spark, out).select(*FACT_COLUMNS)

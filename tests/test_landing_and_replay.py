@@ -110,3 +110,14 @@ def test_one_pass_replay_equals_day_by_day_runs(spark):
     assert sorted((tuple(r) for r in got.collect()), key=str) == want
     # Late data changed some facts compared with a full backfill.
     assert got.where(F.col("symbol") == "AAA").where(F.col("date") == dt.date(2026, 9, 4)).count() == 0
+
+
+def test_in_order_runs_resume_and_equal_one_pass(spark, small, scratch):
+    from bourse.plans.indicator_jobs import replay_daily_runs, replay_in_order
+
+    work = f"{scratch}/replay"
+    replay_in_order(spark, small, work, "2026-09-01", "2026-09-02")
+    got = replay_in_order(spark, small, work, "2026-09-01", "2026-09-04")  # resumes on 09-03
+    want = replay_daily_runs(spark, small, "2026-09-01", "2026-09-04")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert spark.read.parquet(f"{work}/finished").count() == 4
