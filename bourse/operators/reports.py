@@ -127,7 +127,7 @@ def market_breadth(facts: DataFrame, sessions: int = 10) -> DataFrame:
     return breadth(latest_sessions(facts, sessions))
 
 
-def breadth_reference_shape(breadth_rows: DataFrame) -> DataFrame:
+def breadth_left_join_shape(breadth_rows: DataFrame) -> DataFrame:
     """Breadth as the original report's left join shaped it: a (date, ma) row
     only when something is below the average, and ``greater`` NULL (not 0) when
     nothing is at or above it."""

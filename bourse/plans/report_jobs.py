@@ -48,9 +48,9 @@ def market_breadth(spark: SparkSession, root: str, sessions: int = 10) -> DataFr
     return R.market_breadth(inputs.backfill(spark, root), sessions)
 
 
-def breadth_reference_shape(spark: SparkSession, root: str, sessions: int = 10) -> DataFrame:
+def breadth_left_join_shape(spark: SparkSession, root: str, sessions: int = 10) -> DataFrame:
     """Market breadth in the original report's left-join shape."""
-    return R.breadth_reference_shape(market_breadth(spark, root, sessions))
+    return R.breadth_left_join_shape(market_breadth(spark, root, sessions))
 
 
 def market_direction(spark: SparkSession, root: str, sessions: int = 10, threshold: float = 0.75) -> DataFrame:
@@ -159,7 +159,7 @@ recent AS (SELECT * FROM facts WHERE date IN (SELECT DISTINCT date FROM facts OR
 {_breadth_sql('recent')}
 """
 
-BREADTH_REFERENCE_SHAPE_SQL = f"""{_FACTS},
+BREADTH_LEFT_JOIN_SHAPE_SQL = f"""{_FACTS},
 recent AS (SELECT * FROM facts WHERE date IN (SELECT DISTINCT date FROM facts ORDER BY date DESC LIMIT 10)),
 b AS ({_breadth_sql('recent')})
 SELECT date, ma, CASE WHEN greater > 0 THEN greater END AS greater, lesser FROM b WHERE lesser < 0

@@ -45,7 +45,7 @@ CASES = [
     (rj.movers_all_dates, rj.MOVERS_ALL_DATES_SQL),
     (rj.top_movers, rj.TOP_MOVERS_SQL),
     (rj.market_breadth, rj.MARKET_BREADTH_SQL),
-    (rj.breadth_reference_shape, rj.BREADTH_REFERENCE_SHAPE_SQL),
+    (rj.breadth_left_join_shape, rj.BREADTH_LEFT_JOIN_SHAPE_SQL),
     (rj.market_direction, rj.MARKET_DIRECTION_SQL),
     (rj.breadth_all_sessions, rj.BREADTH_ALL_SESSIONS_SQL),
     (rj.direction_history, rj.DIRECTION_HISTORY_SQL),

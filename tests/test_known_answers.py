@@ -128,7 +128,7 @@ def test_breadth_ties_and_one_sided_days(spark):
     assert got[(2, "ma10")] == (2, 0)
     assert got[(2, "ma20")] == (1, -1)
     assert got[(3, "ma50")] == (1, 0)
-    shaped = {(r.date.day, r.ma): r.greater for r in R.breadth_reference_shape(b).collect()}
+    shaped = {(r.date.day, r.ma): r.greater for r in R.breadth_left_join_shape(b).collect()}
     assert (3, "ma10") not in shaped and shaped[(2, "ma50")] == 1
     direction = {(r.date.day, r.ma): r.direction for r in R.market_direction(b).collect()}
     assert direction[(2, "ma10")] == "up" and direction[(2, "ma20")] == "neutral"
