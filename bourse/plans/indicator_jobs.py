@@ -180,18 +180,22 @@ def late_data_restatements(spark: SparkSession, root: str, start: str = REPLAY_S
     replay = replay_daily_runs(spark, root, start, end)
     backfill = inputs.backfill(spark, root, start, end)
     values = FACT_COLUMNS[2:]
-    r = replay.select("symbol", "date", F.struct(*values).alias("rv"), F.lit(True).alias("in_replay"))
-    b = backfill.select("symbol", "date", F.struct(*values).alias("bv"), F.lit(True).alias("in_backfill"))
+    # Presence is read from the value structs, which are never NULL for a
+    # present row; literal flags could be folded through the outer join.
+    r = replay.select("symbol", "date", F.struct(*values).alias("rv"))
+    b = backfill.select("symbol", "date", F.struct(*values).alias("bv"))
     j = r.join(b, ["symbol", "date"], "full_outer")
-    both = F.col("in_replay").isNotNull() & F.col("in_backfill").isNotNull()
-    differs = both & ~F.col("rv").eqNullSafe(F.col("bv"))
-    return j.select(
+    in_replay = F.col("rv").isNotNull()
+    in_backfill = F.col("bv").isNotNull()
+    differs = in_replay & in_backfill & ~F.col("rv").eqNullSafe(F.col("bv"))
+    out = j.select(
         "symbol",
         "date",
-        F.coalesce(F.col("in_replay"), F.lit(False)).alias("in_replay"),
-        F.coalesce(F.col("in_backfill"), F.lit(False)).alias("in_backfill"),
+        in_replay.alias("in_replay"),
+        in_backfill.alias("in_backfill"),
         differs.alias("differs"),
-    ).where(~both | F.col("differs"))
+    )
+    return out.where(~(F.col("in_replay") & F.col("in_backfill")) | F.col("differs"))
 
 
 # ---------------------------------------------------------------------------

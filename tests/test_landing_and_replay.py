@@ -121,3 +121,36 @@ def test_in_order_runs_resume_and_equal_one_pass(spark, small, scratch):
     want = replay_daily_runs(spark, small, "2026-09-01", "2026-09-04")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert spark.read.parquet(f"{work}/finished").count() == 4
+
+
+def test_restatements_list_exactly_the_keys_late_data_changed(spark, scratch):
+    from bourse.operators.history import build_series
+    from bourse.plans.indicator_jobs import late_data_restatements
+
+    start, end = dt.date(2026, 9, 1), dt.date(2026, 9, 9)
+    hist_rows, d = [], dt.date(2026, 6, 1)
+    while d < start:
+        hist_rows.append(("AAA", d, 1000 + d.day, 5, "Yes" if d.weekday() >= 5 else "No"))
+        d += dt.timedelta(days=1)
+    land, d = [], start
+    while d <= end:
+        folder = d + dt.timedelta(days=2) if d.day == 2 else d  # this day's file lands late
+        land.append((_path(folder, d, "1500"), 2, "AAA", str(1100 + d.day), "7", d.isoformat(), _ts(folder, "1500")))
+        d += dt.timedelta(days=1)
+    root = f"{scratch}/tables"
+    spark.createDataFrame(hist_rows, HISTORY).write.parquet(f"{root}/price_history.parquet")
+    spark.createDataFrame(land, LANDING).write.parquet(f"{root}/landed_quotes.parquet")
+    got = {(r.symbol, r.date): (r.in_replay, r.in_backfill, r.differs)
+           for r in late_data_restatements(spark, root, start.isoformat(), end.isoformat()).collect()}
+
+    hist = spark.createDataFrame(hist_rows, HISTORY)
+    raw = spark.createDataFrame(land, LANDING)
+    replayed = {(r[0], r[1]): r[2:] for r in _replay_by_loop(spark, hist, raw, start, end)}
+    full = facts(build_series(hist, clean_quotes(valid_landing_quotes(raw))), start.isoformat(), end.isoformat())
+    backfilled = {(r[0], r[1]): tuple(r)[2:] for r in full.collect()}
+    want = {}
+    for k in set(replayed) | set(backfilled):
+        a, b = replayed.get(k), backfilled.get(k)
+        if a != b:
+            want[k] = (a is not None, b is not None, a is not None and b is not None)
+    assert got == want and want
