@@ -8,10 +8,11 @@ the generalised pigeonhole principle, when the thresholds of m partitions add up
 them.  A dynamic program picks the thresholds with the fewest expected candidates, from bit
 statistics of all fingerprints.
 
-Fingerprints that meet another one in a partition are then verified.  Two fingerprints
-differ in at most 2r bits exactly if flipping at most r bits in each can make them equal, so
-each candidate is filed under all fingerprints within r bits, and those filed together are
-linked.  That costs the same for a fingerprint however many others are near it.
+Fingerprints that meet in a partition are then verified.  Where only two meet, their bits are
+compared.  Where more do, listing all pairs could take the square of their number; but two
+fingerprints differ in at most 2r bits exactly if flipping at most r bits in each can make
+them equal, so each is filed under all fingerprints within r bits, and those filed together
+are linked.  That costs the same for a fingerprint however many others are near it.
 
 Rows with a null or empty text, or one without words, have fingerprint zero and are linked like
 any other.  Repeated rows share a fingerprint and a component.  An empty table gives no rows.
@@ -152,13 +153,15 @@ def near_links(fps: DataFrame, max_bits: int = 2) -> DataFrame:
         raise ValueError("max_bits must be even")
     plan = partition_plan(*bit_products(fps), max_bits)
     filed = fps.select("fp", _keys(plan).alias("key"))
-    shared = filed.groupBy("key").agg(F.min("fp").alias("least"), F.max("fp").alias("most")).where("least <> most")
-    candidates = filed.join(shared, "key", "left_semi").select("fp").distinct()
+    shared = filed.groupBy("key").agg(F.min("fp").alias("a"), F.max("fp").alias("b"), F.count("*").alias("n")).where("n > 1")
+    pairs = shared.where((F.col("n") == 2) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).select("a", "b")
+    candidates = filed.join(shared.where("n > 2"), "key", "left_semi").select("fp").distinct()
     flips = [_mask(x) for r in range(max_bits // 2 + 1) for x in combinations(range(BITS), r)]
     near = F.explode(F.transform(F.array(*(F.lit(m).cast("long") for m in flips)), lambda m: F.col("fp").bitwiseXOR(m)))
     # At most as many fingerprints as there are flips are within reach of one place.
     met = candidates.select("fp", near.alias("place")).groupBy("place").agg(F.collect_list("fp").alias("fps"))
-    return met.where(F.size("fps") > 1).select(F.explode("fps").alias("a"), F.array_min("fps").alias("b")).where("a <> b").distinct()
+    stars = met.where(F.size("fps") > 1).select(F.explode("fps").alias("a"), F.array_min("fps").alias("b")).where("a <> b")
+    return stars.union(pairs).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
