@@ -112,28 +112,23 @@ def _codec(spec) -> ForcedBoundaryCodec:
     return _codecs[spec.value[0]]
 
 
-def codec_functions(spark: SparkSession, spec: str):
-    """Two functions of a column: text to ``array<int>`` of ids, and such ids back to text.
+def round_trip_function(spark: SparkSession, spec: str):
+    """A function from a text column to a struct of its ``ids`` and of the text ``decoded`` from them.
     ``spec`` is the JSON of a byte-level BPE tokenizer."""
     shared = spark.sparkContext.broadcast((hash(spec), spec))
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("ids array<int>, decoded string")
+    def of_text(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(shared)
         for x in texts:
-            yield codec.encode(x)
+            ids = codec.encode(x)
+            yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
 
-    @F.arrow_udf("string")
-    def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(shared)
-        for x in ids:
-            yield codec.decode(x)
-
-    return encode, decode
+    return lambda text: of_text(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def encoded(docs: DataFrame, spec: str, text_col: str = "text", ids_col: str = "ids", decoded_col: str = "decoded") -> DataFrame:
     """``docs`` with the ids of its texts and what these ids decode to; columns of those names are replaced."""
-    encode, decode = codec_functions(docs.sparkSession, spec)
-    with_ids = docs.withColumn(ids_col, encode(F.coalesce(docs[text_col].cast("string"), F.lit(""))))
-    return with_ids.withColumn(decoded_col, decode(F.col(ids_col)))
+    both = round_trip_function(docs.sparkSession, spec)(docs[text_col])
+    others = [docs[c] for c in docs.columns if c not in (ids_col, decoded_col)]
+    return docs.select(*others, both.alias("_both")).select(*(c for c in docs.columns if c not in (ids_col, decoded_col)), F.col("_both.ids").alias(ids_col), F.col("_both.decoded").alias(decoded_col))

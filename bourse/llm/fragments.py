@@ -22,7 +22,7 @@ class FragmentEncoder:
     contain it.  Ids of short fragments are remembered, at most ``most`` of them.
     """
 
-    def __init__(self, spec: str, separator: str = "<|endoftext|>", most: int = 500_000, longest: int = 48):
+    def __init__(self, spec: str, separator: str = "<|endoftext|>", most: int = 300_000, longest: int = 48):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         from tokenizers import Tokenizer
 
