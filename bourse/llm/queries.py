@@ -6,11 +6,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm import bpe, simhash
+from bourse.llm import bpe, quality, simhash, toxicity
 from bourse.llm.common import tokenizer_file
+from bourse.llm.labelled import fold
 from bourse.storage import read_table
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of good quality, learned from three quarters of the labels."""
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    held_out = F.coalesce(fold(F.col("doc_id"), 4) == 2, F.lit(False))
+    good = quality.quality_function(docs, labels.where(~held_out))
+    out = docs.select("doc_id", held_out.alias("held_out"), good(F.col("text")).alias("score"))
+    return out.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from four fifths of the labels."""
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    held_out = F.coalesce(fold(F.col("doc_id"), 5) == 0, F.lit(False))
+    toxic = toxicity.toxicity_function(docs, labels.where(~held_out))
+    out = docs.select("doc_id", held_out.alias("held_out"), toxic(F.col("text")).alias("score"))
+    return out.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the group of near-duplicates it belongs to."""
     found = simhash.near_duplicates(read_table(spark, sf_dir, "documents"), shingle=3, max_bits=2)
