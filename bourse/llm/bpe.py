@@ -84,16 +84,11 @@ class ForcedBoundaryCodec:
         parts = []
         for some in text_slices(texts):
             pieces, first = self.fragments(some)
-            ids, counts = self._ids(pieces)
+            ids, counts = self.encoder.encode(pieces)
             ends = np.concatenate([[0], np.cumsum(counts)])[first]
             parts.append(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.astype(np.int32))))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
-    def _ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        for token, i in self.special.items():  # a fragment never holds the separator
-            self.encoder.known[token] = np.uint32(i).tobytes()
-        return self.encoder.encode(pieces)
-
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids; bytes that are no valid UTF-8 become U+FFFD."""
         of = self.bytes_of.__getitem__

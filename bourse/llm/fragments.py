@@ -18,8 +18,8 @@ class FragmentEncoder:
     """Encodes fragments with a tokenizer of the tokenizers library.
 
     ``separator`` is a special token of the tokenizer: fragments are joined by it and
-    encoded a few at a time, and its id cuts the ids apart again.  Fragments must not
-    contain it.  Ids of short fragments are remembered, at most ``most`` of them.
+    encoded a few at a time, and its id cuts the ids apart again.  A fragment that contains it
+    is encoded alone.  Ids of short fragments are remembered, about ``most`` of them.
     """
 
     def __init__(self, spec: str, separator: str = "<|endoftext|>", most: int = 300_000, longest: int = 48):
@@ -29,13 +29,15 @@ class FragmentEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.separator, self.most, self.longest = separator, most, longest
+        self.separator, self.mark, self.most, self.longest = separator, separator.encode(), most, longest
         self.separator_id = self.tokenizer.token_to_id(separator)
         self.known: dict[bytes, bytes] = {}
 
-    def _fresh(self, fragments: list[bytes]) -> list[bytes]:
+    def _fresh(self, fragments: list[bytes]) -> dict[bytes, bytes]:
         """Ids of each fragment, as little-endian 32-bit integers."""
-        out: list[bytes] = []
+        one = lambda x: np.array(self.tokenizer.encode(x.decode(), add_special_tokens=False).ids, np.uint32).tobytes()
+        out = {x: one(x) for x in fragments if self.mark in x}
+        fragments = [x for x in fragments if x not in out]
         groups = [fragments[i : i + 32] for i in range(0, len(fragments), 32)]
         joined = [self.separator.join(x.decode() for x in g) for g in groups]
         for group, done in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
@@ -44,7 +46,7 @@ class FragmentEncoder:
             starts, ends = [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]
             assert len(starts) == len(group)
             flat = ids.tobytes()
-            out += [flat[4 * a : 4 * b] for a, b in zip(starts, ends)]
+            out.update((x, flat[4 * a : 4 * b]) for x, a, b in zip(group, starts, ends))
         return out
 
     def encode(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +56,7 @@ class FragmentEncoder:
         if len(self.known) > self.most:
             self.known.clear()
         missing = [x for x in distinct if x not in self.known]
-        fresh = dict(zip(missing, self._fresh(missing)))
+        fresh = self._fresh(missing)
         each = [self.known[x] if x in self.known else fresh[x] for x in distinct]
         self.known.update((k, v) for k, v in fresh.items() if len(k) <= self.longest)
         counts = np.fromiter(map(len, each), np.int64, len(each)) // 4

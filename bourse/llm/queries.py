@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm import bpe, quality, simhash, toxicity
+from bourse.llm import bpe, quality, secrets, simhash, topk, toxicity
+from bourse.llm import token_files as token_blocks
 from bourse.llm.common import tokenizer_file
 from bourse.llm.labelled import fold
-from bourse.storage import read_table
+from bourse.storage import new_work_dir, read_table
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -46,3 +47,32 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the corpus as packed token ids, and describe each document as read back from the files."""
+    path = new_work_dir(spark, "tokens")
+    token_blocks.write_tokens(read_table(spark, sf_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return token_blocks.read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 best matches by integer inner product of every twentieth vector among all others."""
+    rows = topk.quantised(read_table(spark, sf_dir, "embeddings"), scale=64)
+    return topk.top_k(rows, F.col("id") % 20 == 0, k=20)
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in each document, each document being a repository and its source the owner."""
+    found = secrets.scan(read_table(spark, sf_dir, "documents"), owner_col="source", repository_col="doc_id")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == secrets.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"] != secrets.KINDS.index("opaque"))
+    return found.select(
+        "doc_id",
+        count("assign"),
+        count("access"),
+        count("hex"),
+        F.sha2(secrets.described(base), 256).alias("base_sha256"),
+        secrets.described(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: ~s["example"])).cast("long").alias("n_live"),
+    )
