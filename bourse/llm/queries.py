@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm import bpe, quality, secrets, simhash, topk, toxicity
+from bourse.llm import bpe, decontaminate, quality, secrets, simhash, topk, toxicity
 from bourse.llm import token_files as token_blocks
 from bourse.llm.common import tokenizer_file
 from bourse.llm.labelled import fold
@@ -76,3 +76,8 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         secrets.described(F.col("spans")).alias("spans"),
         F.size(F.filter("spans", lambda s: ~s["example"])).cast("long").alias("n_live"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that hold benchmark items: the document, the item, its words and how many were edited."""
+    return decontaminate.leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))

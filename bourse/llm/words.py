@@ -40,9 +40,9 @@ def window_sums(x: np.ndarray, begin: np.ndarray, end: np.ndarray, base: int = _
     return mix((total[end] - total[begin]) * powers(pow(base, -1, 1 << 64), n + 1)[begin])
 
 
-def word_spans(b: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(b: np.ndarray, starts: np.ndarray, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Begin and end of every word, and the first word of each text (with the end)."""
-    ink = ~SPACE[b]
+    ink = ~space[b]
     first, last = ink.copy(), ink.copy()
     first[1:] &= ~ink[:-1]
     last[:-1] &= ~ink[1:]
