@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.llm.common import flat_bytes, text_slices
-from bourse.llm.fragments import FragmentEncoder
+from bourse.llm.fragments import FragmentEncoder, cut_special
 
 
 def byte_of_char() -> dict[str, int]:
@@ -62,17 +62,7 @@ class ForcedBoundaryCodec:
         cut = np.zeros(len(b) + 1, bool)
         if len(b):
             cut[1:-1] = self.cut[b[:-1].astype(np.uint16) << 8 | b[1:]]
-            flat = b.tobytes()
-            for token in self.special:
-                at = flat.find(token)
-                while at >= 0:
-                    end = at + len(token)
-                    if np.searchsorted(starts, at, "right") == np.searchsorted(starts, end - 1, "right"):
-                        cut[at + 1 : end] = False
-                        cut[[at, end]] = True
-                        at = flat.find(token, end)
-                    else:  # it runs over the end of a text
-                        at = flat.find(token, at + 1)
+            cut_special(cut, b, starts, self.special)
         cut[starts] = True
         edges = np.flatnonzero(cut)
         edges = edges if len(b) else edges[:1]

@@ -7,6 +7,7 @@ independently, and only the distinct ones reach the tokenizer.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,21 @@ import pyarrow as pa
 from bourse.llm.common import ranges
 
 
+def cut_special(cut: np.ndarray, b: np.ndarray, starts: np.ndarray, tokens: Iterable[bytes]) -> None:
+    """Cut the texts around every special token in them, and nowhere inside one."""
+    flat = b.tobytes()
+    for token in tokens:
+        at = flat.find(token)
+        while at >= 0:
+            end = at + len(token)
+            if np.searchsorted(starts, at, "right") == np.searchsorted(starts, end - 1, "right"):
+                cut[at + 1 : end] = False
+                cut[[at, end]] = True
+                at = flat.find(token, end)
+            else:  # it runs over the end of a text
+                at = flat.find(token, at + 1)
+
+
 class FragmentEncoder:
     """Encodes fragments with a tokenizer of the tokenizers library.
 
@@ -32,21 +48,30 @@ class FragmentEncoder:
         self.separator, self.mark, self.most, self.longest = separator, separator.encode(), most, longest
         self.separator_id = self.tokenizer.token_to_id(separator)
         self.known: dict[bytes, bytes] = {}
+        ends = [i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]
+        #: Whether an id ends a word, in a tokenizer that marks the ends of words.
+        self.word_end = np.isin(np.arange(self.tokenizer.get_vocab_size()), ends) if ends else None
 
     def _fresh(self, fragments: list[bytes]) -> dict[bytes, bytes]:
         """Ids of each fragment, as little-endian 32-bit integers."""
         one = lambda x: np.array(self.tokenizer.encode(x.decode(), add_special_tokens=False).ids, np.uint32).tobytes()
         out = {x: one(x) for x in fragments if self.mark in x}
-        fragments = [x for x in fragments if x not in out]
-        groups = [fragments[i : i + 32] for i in range(0, len(fragments), 32)]
-        joined = [self.separator.join(x.decode() for x in g) for g in groups]
-        for group, done in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+        # Where ends of words are marked, fragments of letters alone part by themselves when joined by blanks.
+        plain = [x for x in fragments if x.decode().strip().isalpha()] if self.word_end is not None else []
+        out |= self._joined(plain, " ", lambda ids: np.flatnonzero(self.word_end[ids]) + 1, 0)
+        others = [x for x in fragments if x not in out]
+        return out | self._joined(others, self.separator, lambda ids: np.append(np.flatnonzero(ids == self.separator_id), len(ids)), 1)
+
+    def _joined(self, fragments: list[bytes], by: str, ends_of: Callable[[np.ndarray], np.ndarray], width: int) -> dict[bytes, bytes]:
+        """Ids of fragments encoded together; ``width`` ids between two fragments belong to neither."""
+        groups, out = [fragments[i : i + 64] for i in range(0, len(fragments), 64)], {}
+        texts = [by.join(x.decode() for x in g) for g in groups]
+        for group, done in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             ids = np.array(done.ids, np.uint32)
-            cuts = np.flatnonzero(ids == self.separator_id)
-            starts, ends = [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]
-            assert len(starts) == len(group)
+            ends = ends_of(ids).tolist()
+            assert len(ends) == len(group)
             flat = ids.tobytes()
-            out.update((x, flat[4 * a : 4 * b]) for x, a, b in zip(group, starts, ends))
+            out.update((x, flat[4 * a : 4 * b]) for x, a, b in zip(group, [0, *(e + width for e in ends)], ends))
         return out
 
     def encode(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:

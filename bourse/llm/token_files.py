@@ -16,6 +16,7 @@ A null or empty text holds the end id only.  An empty table gives files without
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,9 +26,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bourse.llm.common import flat_bytes, id_and_text, text_slices
-from bourse.llm.fragments import FragmentEncoder
+from bourse.llm.fragments import FragmentEncoder, cut_special
 from bourse.llm.words import word_spans
 
+#: ASCII letters, and ASCII characters that are neither letters nor white space.
+LETTER = np.array([chr(i).isalpha() for i in range(128)] + [False] * 128)
+SIGN = np.array([33 <= i < 127 and not chr(i).isalpha() for i in range(256)])
+
 BLOCK = "shard int, offset long, doc_id array<long>, n_tokens array<int>, bits int, packed binary"
 
 
@@ -61,19 +66,26 @@ def unpack(packed: bytes, bits: int, start: int, end: int) -> np.ndarray:
 
 
 class WordLevelEncoder:
-    """Ids of texts by a tokenizer that drops white space, so that words encode independently."""
+    """Ids of texts by a tokenizer that drops white space and parts letters from signs, so that
+    a text may be cut before each word and between an ASCII letter and a sign after it."""
 
     def __init__(self, spec: str):
         self.encoder = FragmentEncoder(spec)
+        self.special = [x["content"].encode() for x in json.loads(spec)["added_tokens"]]
         ids = lambda t: self.encoder.tokenizer.encode(t, add_special_tokens=False).ids
-        if ids(" of\n the ") != ids("of") + ids("the"):
-            raise ValueError("this tokenizer keeps white space")
+        if ids(" of\n the ") != ids("of") + ids("the") or ids("of, it's") != ids("of") + ids(",") + ids("it") + ids("'s"):
+            raise ValueError("this tokenizer keeps white space, or signs with letters")
         self.bits = max(1, (self.encoder.tokenizer.get_vocab_size() - 1).bit_length())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by ``end_id``, and how many each text has."""
         b, starts = flat_bytes(texts)
-        edges = np.union1d(word_spans(b, starts)[0], starts)
+        cut = np.zeros(len(b) + 1, bool)
+        cut[1:-1] = LETTER[b[:-1]] & SIGN[b[1:]]
+        cut[word_spans(b, starts)[0]] = True
+        cut_special(cut, b, starts, self.special)
+        cut[starts] = True
+        edges = np.flatnonzero(cut) if len(b) else starts[:1]
         words = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(b)])
         ids, counts = self.encoder.encode(words)
         counts = np.diff(np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(edges, starts)]) + 1
