@@ -12,6 +12,7 @@ from bourse.functions.scalar import (
     scale_price_exact,
     scale_price_float,
     strict_date,
+    stripped,
     valid_symbol,
     weekday_name,
     whole_number,
@@ -29,6 +30,7 @@ __all__ = [
     "scale_price_exact",
     "scale_price_float",
     "strict_date",
+    "stripped",
     "valid_symbol",
     "weekday_name",
     "whole_number",

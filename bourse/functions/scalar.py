@@ -22,9 +22,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def stripped(c: Column | str) -> Column:
+    """Text without white space around it, tabs and line ends included."""
+    return F.trim(_col(c), F.lit(" \t\n\r\f\x0b"))
+
+
 def normalise_symbol(c: Column | str) -> Column:
-    """Ticker text with surrounding spaces removed, upper-cased."""
-    return F.upper(F.trim(_col(c)))
+    """Ticker text with surrounding white space removed, upper-cased."""
+    return F.upper(stripped(c))
 
 
 def valid_symbol(c: Column | str) -> Column:
@@ -38,12 +43,13 @@ def whole_number(c: Column | str) -> Column:
 
     ``22400.0`` gives 22400: integers written with a decimal point are accepted.
     Plain integer text takes a cheap integer cast; only other text is parsed
-    as a decimal.
+    as a decimal.  A written fraction must be all zeros, however long.
     """
-    t = F.trim(_col(c))
+    t = stripped(c)
     plain = t.try_cast("bigint")
     d = t.try_cast("decimal(30,10)")
-    from_decimal = F.when((d >= 0) & (d == F.floor(d)), d.try_cast("bigint"))
+    whole = (d == F.floor(d)) & (t.rlike("[eE]") | ~t.rlike("[.][0-9]*[1-9]"))
+    from_decimal = F.when((d >= 0) & whole, d.try_cast("bigint"))
     return F.when(plain.isNotNull(), F.when(plain >= 0, plain)).otherwise(from_decimal)
 
 
@@ -71,16 +77,30 @@ def round_ratio(num: Column, den: Column) -> Column:
     ``sign * ((200|a| + |b|) div 2|b|) / 100``, so no binary-float tie can move
     a value by one step.  NULL when ``den`` is 0 or NULL.
     """
-    a = num.cast("bigint")
-    b = den.cast("bigint")
-    q = F.call_function("div", F.abs(a) * 200 + F.abs(b), F.abs(b) * 2)
-    sign = F.when((a < 0) != (b < 0), F.lit(-1)).otherwise(F.lit(1))
-    return F.when(b != 0, (sign * q).cast("double") / F.lit(100.0))
+    return _round_ratio(num, den, 1)
+
+
+# Below this, an integer can be multiplied by 20,000 within 64 bits.
+_SMALL = 400_000_000_000_000
+
+
+def _round_ratio(num: Column, den: Column, times: int) -> Column:
+    """``times * num / den`` rounded; large numbers are multiplied as decimals."""
+    a, b = num.cast("bigint"), den.cast("bigint")
+
+    def quotient(kind: str) -> Column:
+        x, y = F.abs(a.cast(kind)), F.abs(b.cast(kind))
+        return F.call_function("div", x * (200 * times) + y, y * 2).cast("double")
+
+    small = (F.abs(a) < _SMALL) & (F.abs(b) < _SMALL)
+    q = F.when(small, quotient("bigint")).otherwise(quotient("decimal(20,0)"))
+    sign = F.when((a < 0) != (b < 0), F.lit(-1.0)).otherwise(F.lit(1.0))
+    return F.when(b != 0, sign * q / F.lit(100.0))
 
 
 def pct_change(last: Column, first: Column) -> Column:
     """Percent change ``(last - first) * 100 / first``, exactly rounded; NULL on a zero base."""
-    return round_ratio((last - first) * 100, first)
+    return _round_ratio(last - first, first, 100)
 
 
 def is_weekday(d: Column | str) -> Column:

@@ -105,24 +105,14 @@ CHANGE_SPAN = max(n for _, n in CHANGE_HORIZONS) + 1
 AVERAGE_SPAN = max(n for _, n in AVERAGES) + 1
 
 
-def facts_for_day(history: DataFrame, day: str, lookback_days: int = 400) -> DataFrame:
-    """The facts of one day, reading only the recent part of the history.
-
-    A daily run needs each symbol's last 366 rows and last 51 trading rows,
-    not its whole history.  Rows dated in the ``lookback_days`` before
-    ``day`` are read first; on a date-partitioned table that filter prunes
-    every older partition.  A symbol whose recent rows already hold both
-    spans gets exactly the facts the full history gives.  Only the symbols
-    without enough recent rows (young listings, long gaps) are recomputed
-    from their full history.
+def recent_rows(series: DataFrame) -> DataFrame:
+    """Each symbol's last 366 rows and last 51 trading rows.
+
+    The facts of a symbol's last day, and of every later day, depend on no
+    other rows; a shorter series is kept whole.
     """
-    d = F.lit(day).cast("date")
-    upto = history.where(F.col("date") <= d)
-    recent = upto.where(F.col("date") > F.date_sub(d, lookback_days))
-    spans = recent.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("dayoff") == "No").alias("t")
-    )
-    enough = (F.col("n") >= CHANGE_SPAN) & (F.col("t") >= AVERAGE_SPAN)
-    fast = facts(recent.join(spans.where(enough).select("symbol"), "symbol", "left_semi"), day, day)
-    slow = facts(upto.join(spans.where(~enough).select("symbol"), "symbol", "left_semi"), day, day)
-    return fast.unionByName(slow)
+    back = Window.partitionBy("symbol").orderBy(F.desc("date"))
+    trading = F.count_if(F.col("dayoff") == "No").over(back.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = series.withColumn("_row", F.row_number().over(back)).withColumn("_trading", trading)
+    reach = (F.col("_row") <= CHANGE_SPAN) | ((F.col("dayoff") == "No") & (F.col("_trading") <= AVERAGE_SPAN))
+    return ranked.where(reach).drop("_row", "_trading")

@@ -3,9 +3,10 @@
 The counts are built in two aggregation steps.  First the rows collapse to one
 row per landed line ``(day, path, line_no)`` with its number of copies; copies
 of a line are identical, so its flags are those of any copy.  Then the lines
-aggregate per day.  Both steps combine map-side, so a day with a huge number
-of copies ships one partial row per line and task.  The same line summary is
-what the streaming version keeps up to date.
+are counted by day, symbol and quote date, and all columns follow from these
+counts.  Both steps combine map-side, so a day with a huge number of copies
+ships one partial row per line and task, and the feed is read once.  The same
+line summary is what the streaming version keeps up to date.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.functions import folder_day
-from bourse.sources.landing import header_flag, read_landing_quotes
+from bourse.sources.landing import typed_rows
+from bourse.storage import stored_copy
 
 QUALITY_COLUMNS = [
     "day",
@@ -31,21 +33,12 @@ QUALITY_COLUMNS = [
 def line_summary(raw: DataFrame) -> DataFrame:
     """One row per landed line: folder day, copies, and the line's flags and
     typed symbol and date.  Rows whose path has no folder day are left out."""
-    typed = read_landing_quotes(raw).select("path", "line_no", "symbol", "date", "valid")
-    headers = raw.where(header_flag(raw)).select(
-        "path",
-        "line_no",
-        F.lit(None).cast("string").alias("symbol"),
-        F.lit(None).cast("date").alias("date"),
-        F.lit(False).alias("valid"),
-    )
-    rows = typed.withColumn("header", F.lit(False)).unionByName(headers.withColumn("header", F.lit(True)))
-    rows = rows.withColumn("day", folder_day("path")).where(F.col("day").isNotNull())
+    rows = typed_rows(raw).withColumn("day", folder_day("path")).where(F.col("day").isNotNull())
     return rows.groupBy("day", "path", "line_no").agg(
         F.count(F.lit(1)).alias("copies"),
         F.max("header").alias("header"),
         F.max("valid").alias("valid"),
-        F.max("symbol").alias("symbol"),
+        F.max(F.when(~F.col("header"), F.col("symbol"))).alias("symbol"),
         F.max("date").alias("date"),
     )
 
@@ -70,26 +63,37 @@ def _live_listings_per_day(days: DataFrame, listings: DataFrame) -> DataFrame:
     return live.join(days, live["date"] == days["day"], "inner").select("day", F.col("live").cast("bigint").alias("live"))
 
 
-def quality_from_lines(lines: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per folder day quality counts from a :func:`line_summary`."""
+def symbol_counts(lines: DataFrame) -> DataFrame:
+    """The lines of each landing day counted by symbol and quote date: as many rows as
+    quotes, however often a board was fetched or a symbol repeated."""
+    copies = lambda flag: F.sum(F.when(flag, F.col("copies")).otherwise(0)).cast("bigint")
+    keyed = lines.withColumn("symbol", F.when(F.col("valid"), F.col("symbol"))).withColumn("date", F.when(F.col("valid"), F.col("date")))
+    return keyed.groupBy("day", "symbol", "date").agg(
+        F.count(F.lit(1)).alias("lines"),
+        copies(F.lit(True)).alias("rows"),
+        copies(F.col("header")).alias("headers"),
+        copies(F.col("valid")).alias("valid"),
+    )
+
+
+def quality_from_counts(counts: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per folder day quality counts from :func:`symbol_counts`, which are stored first, as
+    the feed is far larger than they are and they are used more than once."""
+    counts = stored_copy(counts)
     known = listings.select("symbol").distinct().withColumn("known", F.lit(True))
-    tagged = lines.join(known, "symbol", "left")
+    tagged = counts.join(known, "symbol", "left")
+    total = lambda c, flag=None: F.sum(F.col(c) if flag is None else F.when(flag, F.col(c)).otherwise(0)).cast("bigint")
     per_day = tagged.groupBy("day").agg(
-        F.sum("copies").cast("bigint").alias("rows"),
-        F.sum(F.when(F.col("header"), F.col("copies")).otherwise(0)).cast("bigint").alias("header_rows"),
-        F.sum(F.when(~F.col("header") & ~F.col("valid"), F.col("copies")).otherwise(0)).cast("bigint").alias("invalid_rows"),
-        (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
-        F.sum(F.when(F.col("valid") & (F.col("date") < F.col("day")), F.col("copies")).otherwise(0))
-        .cast("bigint")
-        .alias("late_rows"),
-        F.sum(F.when(F.col("valid") & F.col("known").isNull(), F.col("copies")).otherwise(0))
-        .cast("bigint")
-        .alias("unknown_rows"),
+        total("rows").alias("rows"),
+        total("headers").alias("header_rows"),
+        (total("rows") - total("headers") - total("valid")).alias("invalid_rows"),
+        (total("rows") - total("lines")).alias("repeated_rows"),
+        total("valid", F.col("date") < F.col("day")).alias("late_rows"),
+        total("valid", F.col("known").isNull()).alias("unknown_rows"),
     )
-    days = per_day.select("day")
-    live = _live_listings_per_day(days, listings)
+    live = _live_listings_per_day(per_day.select("day"), listings)
     # Listed symbols live on a date that have a valid row dated that date, in any folder.
-    quoted = lines.where("valid").select("symbol", "date").distinct()
+    quoted = counts.where("valid > 0").select("symbol", "date").distinct()
     live_quoted = (
         quoted.join(listings.select("symbol", "listed_on", "delisted_on"), "symbol", "inner")
         .where(
@@ -107,6 +111,11 @@ def quality_from_lines(lines: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
+def quality_from_lines(lines: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per folder day quality counts from a :func:`line_summary`."""
+    return quality_from_counts(symbol_counts(lines), listings)
+
+
 def feed_quality(raw: DataFrame, listings: DataFrame) -> DataFrame:
     """Per landing folder day: rows, repeated headers, invalid rows, repeats,
     late rows, unknown symbols, and live listed symbols with no quote."""

@@ -50,6 +50,24 @@ def clean_quotes(valid: DataFrame) -> DataFrame:
     return reduce_quotes(valid).withColumn("dayoff", dayoff_of("date"))
 
 
+def session_candles(valid: DataFrame) -> DataFrame:
+    """Open, high, low, close and volume per symbol and session, from all fetches of the day.
+
+    Each fetch counts once, as its last landed row; a close of 0 is no price.  The volume is
+    that of the last fetch, as the feed's volumes are cumulative.
+    """
+    priced = valid.where((F.col("close") > 0) & (dayoff_of("date") == "No"))
+    fetches = reduce_quotes(priced, by=["fetch_hhmm"])
+    return fetches.groupBy("symbol", "date").agg(
+        F.min_by("close", "fetch_hhmm").alias("open"),
+        F.max("close").alias("high"),
+        F.min("close").alias("low"),
+        F.max_by("close", "fetch_hhmm").alias("close"),
+        F.max_by("volume", "fetch_hhmm").alias("volume"),
+        F.count(F.lit(1)).alias("fetches"),
+    )
+
+
 def quotes_by_landing_day(valid: DataFrame) -> DataFrame:
     """The clean-quote reduction done separately for each landing folder day.
 

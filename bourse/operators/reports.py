@@ -123,8 +123,13 @@ def breadth(facts: DataFrame, by: list[str] | None = None) -> DataFrame:
 
 
 def market_breadth(facts: DataFrame, sessions: int = 10) -> DataFrame:
-    """Breadth on each of the latest ``sessions`` dates."""
-    return breadth(latest_sessions(facts, sessions))
+    """Breadth on each of the latest ``sessions`` dates.
+
+    The facts are reduced to three rows a date before the dates are ranked, so
+    they are computed once and the ranking sees only the calendar.
+    """
+    newest = Window.orderBy(F.desc("date"))
+    return breadth(facts).withColumn("_session", F.dense_rank().over(newest)).where(F.col("_session") <= sessions).drop("_session")
 
 
 def breadth_left_join_shape(breadth_rows: DataFrame) -> DataFrame:

@@ -54,9 +54,9 @@ def direction_features(facts: DataFrame, rsi_rows: DataFrame) -> DataFrame:
     return f.select(
         "symbol",
         "date",
-        (F.col("close") / F.col("ma10") - 1).alias("gap_ma10"),
-        (F.col("close") / F.col("ma20") - 1).alias("gap_ma20"),
-        (F.col("close") / F.col("ma50") - 1).alias("gap_ma50"),
+        (F.try_divide("close", "ma10") - 1).alias("gap_ma10"),
+        (F.try_divide("close", "ma20") - 1).alias("gap_ma20"),
+        (F.try_divide("close", "ma50") - 1).alias("gap_ma50"),
         F.col("price_change_in_day").alias("change_day"),
         F.col("price_change_in_week").alias("change_week"),
         F.col("price_change_in_month").alias("change_month"),

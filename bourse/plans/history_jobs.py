@@ -14,7 +14,7 @@ from bourse.operators import history as H
 from bourse.plans import inputs
 from bourse.plans.inputs import CLEAN_HISTORY_CTE, SERIES_END, series_cte
 from bourse.schemas import HISTORY_COLUMNS
-from bourse.sources.stored import HISTORY_SCHEMA, partitions_for, read_history, table_exists, write_by_date
+from bourse.sources.stored import HISTORY_SCHEMA, merge_by_date, partitions_for, read_history, table_exists, write_by_date
 from bourse.storage import new_work_dir
 
 
@@ -33,10 +33,11 @@ def store_history(spark: SparkSession, path: str, new_quotes: DataFrame | None =
     """Advance the history table at ``path`` with ``new_quotes`` and return it.
 
     When the table does not exist yet it is first created from ``initial``, a
-    repaired history.  Then only the dates that receive quotes are rewritten:
-    their stored rows are merged with the quotes (the quote wins) and those
-    date partitions are replaced; every other date is left alone.  Running it
-    again with the same quotes, or after a stop midway, gives the same table.
+    repaired history.  Then the quotes that differ from the stored rows are
+    merged in (the quote wins), whatever their dates, so a run after skipped
+    days or late files catches up.  Only the dates of these quotes are replaced.
+    Running it again with the same quotes, or after a stop midway, gives the same
+    table.
     """
     if not table_exists(spark, path):
         if initial is None:
@@ -46,8 +47,14 @@ def store_history(spark: SparkSession, path: str, new_quotes: DataFrame | None =
         q = new_quotes
         if as_of is not None:
             q = q.where(F.col("date") <= F.lit(as_of).cast("date"))
-        current = partitions_for(spark, path, q, HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
-        write_by_date(H.build_series(current, q), path)
+        q = q.select("symbol", "date", "close", "volume").persist()
+        held = partitions_for(spark, path, q, HISTORY_SCHEMA)
+        same = [q[c].eqNullSafe(held[c]) for c in ("symbol", "date", "close", "volume")]
+        new = q.join(held, same, "left_anti").persist()
+        current = partitions_for(spark, path, new, HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
+        merge_by_date(H.build_series(current, new), path)
+        new.unpersist()
+        q.unpersist()
     return read_history(spark, path, as_of)
 
 
@@ -66,7 +73,7 @@ def is_weekend(day: str) -> bool:
 
 
 def weekend_history_job(spark: SparkSession, root: str, day: str = "2026-11-07", path: str | None = None) -> DataFrame:
-    """The weekend run for ``day``: advance the history with the quotes dated
+    """The weekend run for ``day``: advance the history with the quotes up to
     that day; no facts and no calendar row.  Returns the history after the run.
 
     A new table starts as the history of the day before (the repaired
@@ -77,8 +84,7 @@ def weekend_history_job(spark: SparkSession, root: str, day: str = "2026-11-07",
     path = path or new_work_dir(spark, "history")
     before = (datetime.date.fromisoformat(day) - datetime.timedelta(days=1)).isoformat()
     initial = inputs.series(spark, root, before)
-    day_quotes = inputs.quotes(spark, root).where(F.col("date") == F.lit(day).cast("date"))
-    return store_history(spark, path, day_quotes, initial, as_of=day)
+    return store_history(spark, path, inputs.quotes(spark, root), initial, as_of=day)
 
 
 def fill_calendar(spark: SparkSession, root: str) -> DataFrame:

@@ -25,7 +25,9 @@ from bourse.schemas import FACT_COLUMNS, HISTORY_COLUMNS
 from bourse.sources.csv_files import write_dated_csv
 from bourse.sources.landing import scan_dates
 from bourse.sources.stored import (
+    FACTS_SCHEMA,
     HISTORY_SCHEMA,
+    merge_by_date,
     partitions_for,
     read_by_date,
     read_history,
@@ -103,30 +105,55 @@ def symbol_facts(spark: SparkSession, root: str, symbols: list[str] | None = Non
     The symbol filter is applied before the windows (it commutes with a
     per-symbol window), so only the chosen symbols' series are read and sorted.
     """
-    symbols = symbols or ["QIX"]
-    s = inputs.series(spark, root).where(F.col("symbol").isin(*symbols))
+    symbols = ["QIX"] if symbols is None else symbols
+    s = inputs.series(spark, root).where(F.col("symbol").isin(symbols))
     return I.facts(s, start, end)
 
 
 def weekday_indicator_job(spark: SparkSession, root: str, as_of: str = SERIES_END,
                           work: str | None = None) -> DataFrame:
     """The weekday run for ``as_of``: advance and store the history, then
-    compute that day's facts over it and write them as CSV under the day's
-    folder.  A rerun for the same day replaces the day's files."""
+    compute that day's facts and write them as CSV under the day's folder.  A
+    rerun for the same day replaces the day's files."""
     work = work or new_work_dir(spark, "weekday")
-    history = _advance_to(spark, root, as_of, f"{work}/history")
-    day_facts = I.facts_for_day(history, as_of)
+    _advance_to(spark, root, as_of, f"{work}/history")
+    day_facts = bounded_daily_facts(spark, root, as_of, work)
     write_dated_csv(day_facts, f"{work}/facts_csv", decimals=FACT_DECIMALS)
     return day_facts
 
 
 def _advance_to(spark: SparkSession, root: str, day: str, path: str) -> DataFrame:
     """Store the history at ``path`` through ``day``.  A new table starts as the
-    history of the day before; the run adds the quotes dated ``day``."""
+    history of the day before; the run adds every quote up to ``day`` that the
+    table lacks, so days without a run and late files are caught up."""
     before = (datetime.date.fromisoformat(day) - datetime.timedelta(days=1)).isoformat()
     initial = inputs.series(spark, root, before)
-    day_quotes = inputs.quotes(spark, root).where(F.col("date") == F.lit(day).cast("date"))
-    return store_history(spark, path, day_quotes, initial, as_of=day)
+    return store_history(spark, path, inputs.quotes(spark, root), initial, as_of=day)
+
+
+def bounded_daily_facts(spark: SparkSession, root: str, as_of: str = SERIES_END, work: str | None = None) -> DataFrame:
+    """The facts of one day at a steady cost, however long the history.
+
+    Each run stores the rows that the facts of later days can reach (a symbol's
+    last 366 rows and last 51 trading rows) under its day.  The next run starts
+    from the latest earlier day's rows and adds all quotes up to its own day, so
+    skipped days and late files count; only a first run reads the history.  The
+    facts are stored by date and returned as stored.
+    """
+    work = work or new_work_dir(spark, "bounded")
+    day, kept = F.lit(as_of).cast("date"), f"{work}/recent"
+    before = None
+    if table_exists(spark, kept):
+        before = read_by_date(spark, kept).where(F.col("run_day") < day).agg(F.max("run_day")).first()[0]
+    if before is None:
+        series = inputs.series(spark, root, as_of)
+    else:
+        rows = read_by_date(spark, kept).where(F.col("run_day") == F.lit(before)).drop("run_day")
+        series = H.build_series(rows, inputs.quotes(spark, root), as_of)
+    write_by_date(I.recent_rows(series).withColumn("run_day", day), kept, "run_day")
+    recent = read_by_date(spark, kept).where(F.col("run_day") == day).drop("run_day")
+    write_by_date(I.facts(recent, as_of, as_of), f"{work}/day_facts")
+    return read_by_date(spark, f"{work}/day_facts", FACTS_SCHEMA).where(F.col("date") == day).select(*FACT_COLUMNS)
 
 
 def date_rows(dates: DataFrame) -> DataFrame:
@@ -144,8 +171,9 @@ def date_rows(dates: DataFrame) -> DataFrame:
 def daily_run(spark: SparkSession, root: str, day: str = SERIES_END, work: str | None = None) -> DataFrame:
     """The whole daily job for ``day``.
 
-    1. Check the landed data: the day's feed-quality row is stored.
-    2. Advance the stored history with the quotes dated ``day``.
+    1. Check the landed data: the day's feed-quality row is stored, and a day
+       on which nothing landed stops the run.
+    2. Advance the stored history with all quotes up to ``day``.
     3. On Saturday and Sunday stop: no facts, no calendar row.
     4. On a weekday compute the day's facts, write them as CSV under the
        day's folder, upsert them into the fact table and add the day to the
@@ -157,10 +185,12 @@ def daily_run(spark: SparkSession, root: str, day: str = SERIES_END, work: str |
     write_by_date(
         feed_quality(landed, inputs.listings(spark, root)).withColumnRenamed("day", "date"), f"{work}/feed_quality"
     )
+    if read_by_date(spark, f"{work}/feed_quality").where(F.col("date") == F.lit(day).cast("date")).isEmpty():
+        raise ValueError(f"nothing landed on {day}")
     history = _advance_to(spark, root, day, f"{work}/history")
     if is_weekend(day):
         return I.facts(history, day, day).limit(0)
-    day_facts = I.facts_for_day(history, day)
+    day_facts = bounded_daily_facts(spark, root, day, work)
     write_dated_csv(day_facts, f"{work}/facts_csv", decimals=FACT_DECIMALS)
     upsert_facts(spark, day_facts, f"{work}/data_fact")
     insert_dates(spark, date_rows(day_facts.select("date")), f"{work}/date_dim")
@@ -290,9 +320,9 @@ def replay_in_order(spark: SparkSession, root: str, work: str, start: str = REPL
         arriving = per_day.where(F.col("landing_day") == F.lit(day)).drop("landing_day")
         current = partitions_for(spark, hist, arriving, HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
         new = arriving.join(current.select("symbol", "date"), ["symbol", "date"], "left_anti")
-        write_by_date(current.unionByName(new.withColumn("dayoff", dayoff_of("date"))), hist)
+        merge_by_date(current.unionByName(new.withColumn("dayoff", dayoff_of("date"))), hist)
         if not is_weekend(day.isoformat()):
-            write_by_date(I.facts_for_day(read_history(spark, hist), day.isoformat()), out)
+            write_by_date(I.facts(I.recent_rows(read_history(spark, hist, day.isoformat())), day.isoformat(), day.isoformat()), out)
         spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(finished)
         day += datetime.timedelta(days=1)
     if not table_exists(spark, out):

@@ -1,7 +1,7 @@
 """Shared inputs of the jobs: the given tables and what Spark derives from them.
 
 ``root`` is a folder holding ``<table>.parquet`` files: ``landed_quotes``,
-``payloads``, ``price_history``, ``listings`` and ``holidays``.
+``payloads``, ``price_history``, ``listings``, ``index_members`` and ``holidays``.
 """
 
 from __future__ import annotations
@@ -43,6 +43,10 @@ def listings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "listings")
 
 
+def index_members(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "index_members")
+
+
 def holidays(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "holidays")
 

@@ -23,6 +23,11 @@ def clean_quotes(spark: SparkSession, root: str) -> DataFrame:
     return inputs.quotes(spark, root)
 
 
+def session_candles(spark: SparkSession, root: str) -> DataFrame:
+    """Open, high, low, close and volume of every symbol and session."""
+    return quotes.session_candles(inputs.valid_quotes(spark, root))
+
+
 def scan_dates(spark: SparkSession, root: str, start: str = "2026-11-02", end: str = "2026-11-08") -> DataFrame:
     """Landing rows of the landing days ``[start, end]``, chosen by folder path."""
     return landing.scan_dates(inputs.landing(spark, root), start, end)
@@ -76,6 +81,17 @@ FROM typed
 
 CLEAN_QUOTES_SQL = f"WITH {CLEAN_QUOTES_CTE}\nSELECT * FROM clean"
 
+SESSION_CANDLES_SQL = f"""WITH {CLEAN_QUOTES_CTE},
+fetched AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, date, hhmm ORDER BY landed_at DESC, line_no DESC, path DESC) AS rn
+    FROM valid WHERE close > 0 AND isodow(date) <= 5) WHERE rn = 1
+)
+SELECT symbol, date, arg_min(close, hhmm) AS open, max(close) AS high, min(close) AS low,
+       arg_max(close, hhmm) AS close, arg_max(volume, hhmm) AS volume, count(*) AS fetches
+FROM fetched GROUP BY symbol, date
+"""
+
 SCAN_DATES_SQL = f"""
 SELECT * FROM landed_quotes
 WHERE {FOLDER_DAY_SQL} BETWEEN DATE '2026-11-02' AND DATE '2026-11-08'

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bourse.functions import stripped
 from bourse.operators import indicators as I
 from bourse.operators import reports as R
 from bourse.operators import signals, sketches
@@ -89,6 +90,17 @@ def index_breadth(spark: SparkSession, root: str) -> DataFrame:
     return R.breadth(inputs.backfill(spark, root).join(members, "symbol", "inner"), ["index_code"])
 
 
+def membership_breadth(spark: SparkSession, root: str) -> DataFrame:
+    """Breadth per index for every session, counting the symbols that were members on that day."""
+    spans = inputs.index_members(spark, root).select(
+        "symbol", F.upper(stripped("index_code")).alias("index_code"), "valid_from", "valid_to"
+    )
+    facts = inputs.backfill(spark, root).select("symbol", "date", "close", *R.BREADTH_AVERAGES)
+    on = F.col("date") >= F.col("valid_from")
+    members = facts.join(spans, "symbol").where(on & (F.col("valid_to").isNull() | (F.col("date") <= F.col("valid_to"))))
+    return R.breadth(members.dropDuplicates(["symbol", "date", "index_code"]), ["index_code"])
+
+
 def approx_change_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per session, approximate 10th, 50th and 90th percentiles of the day change."""
     return sketches.change_quantiles(inputs.backfill(spark, root))
@@ -99,6 +111,20 @@ def approx_change_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 _FACTS = f"WITH {series_cte()},{facts_cte()}"
 
+MEMBERSHIP_BREADTH_SQL = f"""{_FACTS},
+m AS (
+  SELECT DISTINCT f.*, upper(trim(i.index_code)) AS index_code
+  FROM facts f JOIN index_members i
+    ON f.symbol = i.symbol AND f.date >= i.valid_from AND (i.valid_to IS NULL OR f.date <= i.valid_to)
+)
+SELECT date, index_code, 'ma10' AS ma, count(*) FILTER (close >= ma10) AS greater, -count(*) FILTER (close < ma10) AS lesser
+FROM m GROUP BY date, index_code
+UNION ALL
+SELECT date, index_code, 'ma20', count(*) FILTER (close >= ma20), -count(*) FILTER (close < ma20) FROM m GROUP BY date, index_code
+UNION ALL
+SELECT date, index_code, 'ma50', count(*) FILTER (close >= ma50), -count(*) FILTER (close < ma50) FROM m GROUP BY date, index_code
+"""
+
 LATEST_ROWS_SQL = f"{_FACTS}\nSELECT * FROM facts ORDER BY date DESC, symbol ASC LIMIT 30"
 
 LATEST_SESSIONS_SQL = f"""{_FACTS}

@@ -32,16 +32,9 @@ def header_flag(raw: DataFrame) -> Column:
     return is_header(raw["symbol"], raw["close"], raw["volume"], raw["date"])
 
 
-def read_landing_quotes(raw: DataFrame) -> DataFrame:
-    """Type every landing row.
-
-    Repeated header lines are dropped; every other row is kept, repeats
-    included.  ``symbol`` is trimmed and upper-cased; ``close`` and ``volume``
-    are whole numbers (``22400.0`` reads as 22400); ``date`` must be exactly
-    ``yyyy-MM-dd``.  ``valid`` says whether the row can become a quote.
-    Unknown tickers and zero closes are valid here.
-    """
-    typed = raw.where(~header_flag(raw)).select(
+def typed_rows(raw: DataFrame) -> DataFrame:
+    """Every landing row typed, repeated header lines marked by ``header`` and never ``valid``."""
+    typed = raw.select(
         "path",
         "line_no",
         normalise_symbol("symbol").alias("symbol"),
@@ -49,6 +42,7 @@ def read_landing_quotes(raw: DataFrame) -> DataFrame:
         whole_number("volume").alias("volume"),
         strict_date("date").alias("date"),
         "landed_at",
+        header_flag(raw).alias("header"),
     )
     valid = (
         valid_symbol("symbol")
@@ -59,6 +53,18 @@ def read_landing_quotes(raw: DataFrame) -> DataFrame:
     return typed.withColumn("valid", valid)
 
 
+def read_landing_quotes(raw: DataFrame) -> DataFrame:
+    """Type every landing row.
+
+    Repeated header lines are dropped; every other row is kept, repeats
+    included.  ``symbol`` is trimmed and upper-cased; ``close`` and ``volume``
+    are whole numbers (``22400.0`` reads as 22400); ``date`` must be exactly
+    ``yyyy-MM-dd``.  ``valid`` says whether the row can become a quote.
+    Unknown tickers and zero closes are valid here.
+    """
+    return typed_rows(raw.where(~header_flag(raw))).drop("header")
+
+
 def valid_landing_quotes(raw: DataFrame) -> DataFrame:
     """Typed landing rows that can become quotes."""
     return read_landing_quotes(raw).where("valid").drop("valid")

@@ -2,17 +2,23 @@
 
 Writes use dynamic partition overwrite: a write replaces exactly the date
 partitions present in the data it writes and leaves every other date alone.
-Re-running a write with the same rows therefore leaves the same table, and a
-run stopped midway converges when it is run again.
+Re-running a write with the same rows therefore leaves the same table.
+
+Two marks make a table survive a stop at any moment.  A table counts as there
+only after its first write has finished, so a half-written start is written
+again.  And rows merged from partitions that they replace are first stored
+whole beside the table; if the run stops while it replaces partitions, the next
+run puts the stored rows in place before it reads the table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
-from bourse.storage import path_exists
+from bourse.schemas import FACT_COLUMNS
+from bourse.storage import path_exists, touch
 
 HISTORY_SCHEMA = StructType(
     [
@@ -25,6 +31,18 @@ HISTORY_SCHEMA = StructType(
 )
 
 
+#: Facts as stored, their date last as a partition.
+FACTS_SCHEMA = StructType(
+    [
+        StructField("symbol", StringType()),
+        StructField("close", LongType()),
+        StructField("volume", LongType()),
+        *(StructField(c, DoubleType()) for c in FACT_COLUMNS[4:]),
+        StructField("date", DateType()),
+    ]
+)
+
+
 def write_parallelism(df: DataFrame) -> int:
     """Tasks used to write a date-partitioned table: one per core of the
     cluster, so every core writes a share of the dates in a single wave."""
@@ -44,6 +62,31 @@ def write_by_date(df: DataFrame, path: str, partition_col: str = "date") -> None
         .partitionBy(partition_col)
         .parquet(path)
     )
+    mark_finished(df.sparkSession, path)
+
+
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Dynamic overwrites leave no mark of their own that a write has finished."""
+    if not table_exists(spark, path):
+        touch(spark, f"{path}/_SUCCESS")
+
+
+def merge_by_date(merged: DataFrame, path: str, partition_col: str = "date") -> None:
+    """Replace the partitions in ``merged``, rows that were derived from the same partitions."""
+    merged.write.mode("overwrite").parquet(_pending(path))
+    finish_merge(merged.sparkSession, path, partition_col)
+
+
+def finish_merge(spark: SparkSession, path: str, partition_col: str = "date") -> None:
+    """Put merged rows in place that a stopped run has stored but not finished placing."""
+    pending = _pending(path)
+    if path_exists(spark, f"{pending}/_SUCCESS") and not path_exists(spark, f"{pending}/_placed"):
+        write_by_date(spark.read.parquet(pending), path, partition_col)
+        touch(spark, f"{pending}/_placed")
+
+
+def _pending(path: str) -> str:
+    return f"{path.rstrip('/')}-pending"
 
 
 def read_by_date(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -58,6 +101,7 @@ def read_history(spark: SparkSession, path: str, as_of: str | None = None) -> Da
 
     The date filter prunes partitions, so a snapshot reads only its dates.
     """
+    finish_merge(spark, path)
     df = read_by_date(spark, path, HISTORY_SCHEMA)
     if as_of is not None:
         df = df.where(F.col("date") <= F.lit(as_of).cast("date"))
@@ -65,26 +109,19 @@ def read_history(spark: SparkSession, path: str, as_of: str | None = None) -> Da
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
-
-
-# Up to this many dates are listed explicitly so the scan prunes partitions;
-# a larger set falls back to a semi-join that reads every partition.
-MAX_PRUNED_DATES = 5000
+    """Whether a first write to ``path`` has finished."""
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def partitions_for(spark: SparkSession, path: str, keys: DataFrame, schema: StructType | None = None,
                    partition_col: str = "date") -> DataFrame:
     """The stored rows of ``path`` whose ``partition_col`` occurs in ``keys``.
 
-    The distinct keys of an incremental batch are a handful of calendar
-    days, so they are listed (a bounded, small collect) and given to the scan
-    as a partition filter: only those partitions are read.  Past
-    ``MAX_PRUNED_DATES`` keys the rows are selected with a semi-join instead.
+    The range of the keys, one row, prunes the partitions at the scan; the
+    keys themselves select within it.
     """
-    table = read_by_date(spark, path, schema)
+    finish_merge(spark, path, partition_col)
     wanted = keys.select(partition_col).distinct()
-    listed = [r[0] for r in wanted.limit(MAX_PRUNED_DATES + 1).collect()]
-    if len(listed) <= MAX_PRUNED_DATES:
-        return table.where(F.col(partition_col).isin(listed))
-    return table.join(wanted, partition_col, "left_semi")
+    first, last = wanted.agg(F.min(partition_col), F.max(partition_col)).first()
+    table = read_by_date(spark, path, schema)
+    return table.where(F.col(partition_col).between(F.lit(first), F.lit(last))).join(wanted, partition_col, "left_semi")

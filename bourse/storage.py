@@ -42,6 +42,21 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/bourse/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_copy(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read from there, for a result that
+    several steps use: it is computed once, and a lost executor does not lose it."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file through Hadoop's file system API."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, asked through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["landed_quotes", "payloads", "price_history", "listings", "holidays"]
+TABLES = ["landed_quotes", "payloads", "price_history", "listings", "index_members", "holidays"]
 
 
 def duckdb_rows(sf_dir: str, sql: str) -> pd.DataFrame:

@@ -21,6 +21,7 @@ CASES = [
     (hj.history_gap_report, hj.HISTORY_GAP_REPORT_SQL),
     (qj.read_landing_quotes, qj.READ_LANDING_QUOTES_SQL),
     (qj.clean_quotes, qj.CLEAN_QUOTES_SQL),
+    (qj.session_candles, qj.SESSION_CANDLES_SQL),
     (qj.scan_dates, qj.SCAN_DATES_SQL),
     (qj.quarantine_landing_rows, qj.QUARANTINE_LANDING_ROWS_SQL),
     (qj.feed_quality, qj.FEED_QUALITY_SQL),
@@ -52,6 +53,7 @@ CASES = [
     (rj.trend_turns, rj.TREND_TURNS_SQL),
     (rj.exchange_breadth, rj.EXCHANGE_BREADTH_SQL),
     (rj.index_breadth, rj.INDEX_BREADTH_SQL),
+    (rj.membership_breadth, rj.MEMBERSHIP_BREADTH_SQL),
     (wj.date_dimension, wj.DATE_DIMENSION_SQL),
     (wj.load_date_dim, wj.LOAD_DATE_DIM_SQL),
 ]
@@ -74,6 +76,14 @@ def test_weekday_job_matches_sql(spark, small):
     assert_same(ij.weekday_indicator_job(spark, small), small, ij.WEEKDAY_INDICATOR_JOB_SQL)
 
 
+def test_bounded_facts_match_sql(spark, small):
+    assert_same(ij.bounded_daily_facts(spark, small), small, ij.WEEKDAY_INDICATOR_JOB_SQL)
+
+
+def test_load_facts_matches_sql(spark, small):
+    assert_same(wj.load_facts(spark, small), small, wj.LOAD_FACTS_SQL)
+
+
 def test_weekend_job_matches_sql(spark, small):
     assert_same(hj.weekend_history_job(spark, small), small, hj.WEEKEND_HISTORY_JOB_SQL)
 
