@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: inputs, lineage and flat text buffers."""
+"""Helpers shared by the corpus operators: inputs and flat text buffers."""
 
 from __future__ import annotations
 
@@ -11,8 +11,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bourse.storage import shared_dir
-
 #: Bytes of text that one step of numpy work takes at once; bounds a task's memory.
 SLICE_BYTES = 4 << 20
 
@@ -22,15 +20,6 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"))
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Store the rows in the session's shared checkpoint folder and read them from there,
-    so that a lost executor costs no recomputation and later steps read the rows as they are."""
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint()
-
-
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The JSON of a tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:

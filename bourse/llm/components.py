@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bourse.llm.common import cut_lineage
+from bourse.storage import stored_copy
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def components(links: DataFrame) -> DataFrame:
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     before = None
     while True:
-        links = cut_lineage(_small_star(_large_star(links)))
+        links = stored_copy(_small_star(_large_star(links)))
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return links.toDF("node", "root")

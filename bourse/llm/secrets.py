@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bourse.llm.common import cut_lineage
+from bourse.storage import stored_copy
+
 
 KINDS = ["assign", "access", "hex", "opaque"]
 #: What matches, and the part of a match that is the secret itself.
@@ -68,7 +69,7 @@ def candidates(docs: DataFrame, id_col: str, text_col: str, owner_col: str, repo
     spans = F.array_sort(F.filter(F.concat(*(_spans(F.col("text"), k, F.col(k)) for k in KINDS)), _valid))
     hashed = F.transform(spans, lambda s: s.withField("secret", F.xxhash64(s["secret"])))
     found = values.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"), "owner", "repository", hashed.alias("spans"))
-    return cut_lineage(found)  # row numbers must stay as they are
+    return stored_copy(found)  # row numbers must stay as they are
 
 
 def scan(docs: DataFrame, owner_col: str, repository_col: str, id_col: str = "doc_id", text_col: str = "text", most_owners: int = MOST_OWNERS) -> DataFrame:

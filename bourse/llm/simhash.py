@@ -30,8 +30,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourse.llm.common import cut_lineage, id_and_text
+from bourse.llm.common import id_and_text
 from bourse.llm.components import components
+from bourse.storage import stored_copy
 
 BITS = 64
 
@@ -167,7 +168,7 @@ def near_links(fps: DataFrame, max_bits: int = 2) -> DataFrame:
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, fp, component_id`` for each row: its fingerprint, and the smallest id among all
     rows that it reaches through links."""
-    prints = cut_lineage(fingerprints(docs, shingle, id_col, text_col))
+    prints = stored_copy(fingerprints(docs, shingle, id_col, text_col))
     groups = prints.groupBy("fp").agg(F.min("doc_id").alias("first"))
     roots = components(near_links(groups.select("fp"), max_bits)).select(F.col("node").alias("fp"), "root")
     rooted = groups.join(roots, "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))

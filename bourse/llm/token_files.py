@@ -70,7 +70,7 @@ class WordLevelEncoder:
     a text may be cut before each word and between an ASCII letter and a sign after it."""
 
     def __init__(self, spec: str):
-        self.encoder = FragmentEncoder(spec)
+        self.encoder = FragmentEncoder(spec, most=1_000_000)
         self.special = [x["content"].encode() for x in json.loads(spec)["added_tokens"]]
         ids = lambda t: self.encoder.tokenizer.encode(t, add_special_tokens=False).ids
         if ids(" of\n the ") != ids("of") + ids("the") or ids("of, it's") != ids("of") + ids(",") + ids("it") + ids("'s"):
