@@ -22,6 +22,8 @@ from math import log, sqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bourse.storage import stored_copy
+
 #: Notices by SPDX identifier, as files state them.
 TEMPLATES = {
     "AGPL-3.0": "Licensed under the GNU Affero General Public License, version 3.",
@@ -84,26 +86,25 @@ def notices(files: DataFrame, path_col: str = "path", text_col: str = "text") ->
     spark, telling = files.sparkSession, "|".join(sorted(_telling(weights)))
     lines = F.filter(F.split("text", "\n"), lambda x: F.lower(x).rlike(f"(?<![a-z0-9])({telling})(?![a-z0-9])"))
     parts = F.when(F.col("path").rlike(_LICENCE_FILE), F.concat(lines, F.array("text"))).otherwise(lines)
-    distinct = texts.select("path", F.explode(F.array_distinct(parts)).alias("part")).groupBy("part", "path").count()
-    # A notice is worded alike in many files, so each wording is compared once.
-    wordings = distinct.select("part").distinct()
-    terms = wordings.select("part", F.explode(_terms(F.col("part"))).alias("term")).groupBy("part", "term").count()
+    compared = texts.select("path", F.explode(parts).alias("part")).select("path", F.xxhash64("part").alias("id"), _terms(F.col("part")).alias("terms"))
+    # Equal texts are counted together; that multiplies all their counts alike and leaves the cosine as it is.
+    terms = compared.select("id", F.explode("terms").alias("term")).groupBy("id", "term").count()
     rows = [(k, t, float(n * weights[t] / sqrt(sum((m * weights[u]) ** 2 for u, m in c.items())))) for k, c in _template_counts().items() for t, n in c.items()]
     templates = spark.createDataFrame(rows, "license string, term string, share double")
     weigh = spark.createDataFrame(list(weights.items()), "term string, weight double")
     weighed = terms.join(F.broadcast(weigh), "term", "left").withColumn("w", F.col("count") * F.coalesce("weight", F.lit(other)))
-    length = weighed.groupBy("part").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
-    dots = weighed.join(F.broadcast(templates), "term").groupBy("part", "license").agg(F.sum(F.col("w") * F.col("share")).alias("dot"))
-    alike = dots.join(length, "part").select("part", "license", F.round(F.col("dot") / F.col("length"), 6).alias("alike")).where(F.col("alike") >= ALIKE)
-    best = alike.groupBy("part").agg(F.min(F.struct((-F.col("alike")).alias("unlike"), "license")).alias("best"))
-    found = distinct.join(best, "part").groupBy("path").agg(F.min("best").alias("best"))
+    length = weighed.groupBy("id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
+    dots = weighed.join(F.broadcast(templates), "term").groupBy("id", "license").agg(F.sum(F.col("w") * F.col("share")).alias("dot"))
+    alike = dots.join(length, "id").select("id", "license", F.round(F.col("dot") / F.col("length"), 6).alias("alike")).where(F.col("alike") >= ALIKE)
+    best = alike.groupBy("id").agg(F.min(F.struct((-F.col("alike")).alias("unlike"), "license")).alias("best"))
+    found = compared.select("path", "id").join(best, "id").groupBy("path").agg(F.min("best").alias("best"))
     return found.select("path", F.col("best.license").alias("license"), (-F.col("best.unlike")).alias("alike"))
 
 
 def file_licenses(files: DataFrame, path_col: str = "path", text_col: str = "text") -> DataFrame:
     """``path, license, alike, stated_in`` of every row; ``stated_in`` is the file that states the licence, the
     file itself or a licence file above it.  All three are null where there is none."""
-    found = notices(files, path_col, text_col)
+    found = stored_copy(notices(files, path_col, text_col))  # small, and used twice
     directory = lambda path: F.regexp_replace(path, "[^/]*$", "")
     stated = found.where(F.col("path").rlike(_LICENCE_FILE)).withColumn("dir", directory(F.col("path")))
     one = Window.partitionBy("dir").orderBy("path")  # the licence files of one directory
