@@ -34,3 +34,16 @@ def test_licence_file_at_the_root(spark):
 
 def test_empty_table(spark):
     assert file_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+def test_words_beside_a_notice_make_no_difference(spark):
+    texts = {
+        "This project is released under the MIT License.": "MIT",
+        "Copyright 2021 Foo. Released under the MIT License.": "MIT",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.": "Apache-2.0",
+        "# Zanzibar quokka xylophone; released\n# under the MIT\n# License; more unusual vocabulary follows": "MIT",
+        "Released under the Zebra License.": None,
+    }
+    rows = [(f"{i}.py", t) for i, t in enumerate(texts)] + [(f"more/{i}", f"filler number {i}") for i in range(500)]
+    got = {r.path: r.license for r in file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert [got[f"{i}.py"] for i in range(len(texts))] == list(texts.values())
