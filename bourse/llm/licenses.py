@@ -75,7 +75,26 @@ Permission is hereby granted, free of charge, to any person *obtaining a copy of
     "all-rights-reserved": "All rights *reserved.",
 }
 #: Titles of licence files, marked in the same way.
-TITLES: dict[str, str] = {}
+TITLES = {
+    "AGPL-3.0": "GNU *Affero General Public License Version *3",
+    "Apache-2.0": "*Apache License Version *2.0",
+    "BSD-2-Clause": "*BSD *2-Clause License",
+    "BSD-3-Clause": "*BSD *3-Clause License",
+    "CC-BY-4.0": "*Attribution 4.0 International",
+    "CC-BY-NC-4.0": "*Attribution-*NonCommercial 4.0 International",
+    "CC-BY-NC-ND-4.0": "*Attribution-*NonCommercial-*NoDerivatives 4.0 International",
+    "CC-BY-NC-SA-4.0": "*Attribution-*NonCommercial-*ShareAlike 4.0 International",
+    "CC-BY-ND-4.0": "*Attribution-*NoDerivatives 4.0 International",
+    "CC-BY-SA-4.0": "*Attribution-*ShareAlike 4.0 International",
+    "CC0-1.0": "*CC0 1.0 Universal",
+    "GPL-2.0": "GNU *General Public License Version *2",
+    "GPL-3.0": "GNU *General Public License Version *3",
+    "ISC": "*ISC License",
+    "LGPL-2.1": "GNU *Lesser General Public License Version *2.*1",
+    "LGPL-3.0": "GNU *Lesser General Public License Version *3",
+    "MIT": "*MIT License",
+    "MPL-2.0": "*Mozilla Public License Version *2.0",
+}
 #: The least cosine of a notice.
 ALIKE = 0.7
 #: Titles begin a licence file; further on, its text names other licences.  Marked words stand among so many first ones.

@@ -1,5 +1,8 @@
 """Licence notices and their inheritance on a small tree made up for the test."""
 
+from pathlib import Path
+
+from bourse.llm import licenses
 from bourse.llm.licenses import TEMPLATES, file_licenses
 
 
@@ -47,3 +50,14 @@ def test_words_beside_a_notice_make_no_difference(spark):
     rows = [(f"{i}.py", t) for i, t in enumerate(texts)] + [(f"more/{i}", f"filler number {i}") for i in range(500)]
     got = {r.path: r.license for r in file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert [got[f"{i}.py"] for i in range(len(texts))] == list(texts.values())
+
+
+def test_full_texts_titles_and_headers(spark):
+    full = {p.stem: p.read_text() for p in (Path(licenses.__file__).parent / "license_texts").glob("*.txt")}
+    rows = [(f"full/{k}/LICENSE", f"Copyright (c) 2020 Jo Doe. All rights reserved.\n\n{v}", k) for k, v in full.items()]
+    rows += [(f"title/{k}/COPYING", v.replace("*", ""), k) for k, v in licenses.TITLES.items()]
+    rows += [(f"line/{k}/{i}.c", f"/* {x.replace('*', '')} */ int main", k) for k, v in TEMPLATES.items() for i, x in enumerate(v.split("\n"))]
+    rows += [("other/1.c", "// SPDX-License-Identifier: Zlib", None), ("other/2.txt", "they read about the MIT License", None)]
+    rows += [(f"full/{k}/below/x", "", k) for k in full]
+    got = {r.path: r.license for r in file_licenses(spark.createDataFrame([r[:2] for r in rows], "path string, text string")).collect()}
+    assert got == {path: k for path, _, k in rows}
