@@ -3,7 +3,8 @@
 Texts are compared by their words, without regard to capitals and ASCII punctuation.  An item
 is found in a text when at most a fifth of its words must be edited to make it a part of the text.
 
-To find where to look, words are read by a random walk: at each step it puts out the word it is
+To find where to look for an item of fewer than 25 words, it is cut into one piece more than words may
+be edited: at least one piece is then left whole, so that every copy is found.  For longer items words are read by a random walk: at each step it puts out the word it is
 at, and a random bit of that word decides whether it moves on.  Two readings that started alike
 and meet an edit soon fall into step again, so that few edits change few places of the output:
 the edit distance becomes a Hamming distance.  Walks start at every fourth word of a text and at
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 from operator import or_
 from typing import NamedTuple
 
@@ -35,8 +37,12 @@ from bourse.llm.words import mix, word_hashes, word_spans
 EDITS = 0.2
 #: Words of a text between the starts of two walks.
 STRIDE = 4
-#: Steps of a walk, by the words that an item has at least; a walk moves at about every second step.
-STEPS = {12: 20, 5: 6}
+#: Items of fewer words are looked for by their pieces, longer ones by walks.
+LONG = 25
+#: Items of fewer words match nothing.
+LEAST = 5
+#: Steps of a walk; a walk moves at about every second step.
+STEPS = 20
 #: Independent walks, samples of each, and places in a sample: with a fifth of the words edited, these find 98 of 100 items.
 WALKS, SAMPLES, PLACES = 3, 8, 7
 #: Bytes of benchmark text that one pass over the corpus looks for.
@@ -71,6 +77,14 @@ def walk_samples(words: np.ndarray, at: np.ndarray, steps: int) -> Iterator[np.n
             yield mix(keys[sample] + np.uint64(walk * SAMPLES + sample))
 
 
+def runs(words: np.ndarray, n: int) -> np.ndarray:
+    """A key for the ``n`` words from each word on."""
+    padded, keys = np.append(words, np.zeros(n, np.uint64)), np.zeros(len(words), np.uint64)
+    for i in range(n):
+        keys = keys * np.uint64(0x9E3779B97F4A7C15) + padded[i : i + len(words)]
+    return mix(keys)
+
+
 class Item(NamedTuple):
     item_id: int
     words: int
@@ -91,12 +105,20 @@ class Items:
         self.tables = []
         of = np.repeat(np.arange(len(ids)), np.diff(first))
         offset, size = np.arange(len(words)) - first[of], np.diff(first)[of]
-        longer = float("inf")
-        for least, steps in STEPS.items():
-            at = np.flatnonzero((size >= least) & (size < longer) & ((offset < STRIDE) | (offset + steps * 2 // 3 <= size)))
-            longer = least
-            if len(at):
-                self.tables.append((steps, [self._table(k, of[at], offset[at]) for k in walk_samples(words, at, steps)]))
+        at = np.flatnonzero((size >= LONG) & ((offset < STRIDE) | (offset + STEPS * 2 // 3 <= size)))
+        if len(at):
+            self.tables = [self._table(k, of[at], offset[at]) for k in walk_samples(words, at, STEPS)]
+        pieces: dict[int, list[tuple[int, int]]] = {}  # by their number of words: item, and where in it
+        for k, item in enumerate(self.items):
+            if LEAST <= item.words < LONG:
+                n = int(EDITS * item.words) + 1
+                edges = [item.words * i // n for i in range(n + 1)]
+                for a, b in zip(edges, edges[1:]):
+                    pieces.setdefault(b - a, []).append((k, a))
+        self.pieces = {}
+        for n, some in pieces.items():
+            owner, place = np.array(some).T
+            self.pieces[n] = self._table(runs(words, n)[first[owner] + place], owner, place)
 
     @staticmethod
     def _table(keys: np.ndarray, of: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -108,13 +130,14 @@ class Items:
     def candidates(self, words: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Rows of: item, and the word of the texts where its copy would begin."""
         found = [np.zeros((0, 2), np.int64)]
-        for steps, tables in self.tables:
-            for keys, (seen, known, of, offset) in zip(walk_samples(words, at, steps), tables):
-                maybe = np.flatnonzero(seen[keys >> np.uint64(44)])
-                low, high = (np.searchsorted(known, keys[maybe], side) for side in ("left", "right"))
-                while (some := low < high).any():
-                    found.append(np.stack([of[low[some]], at[maybe[some]] - offset[low[some]]], 1))
-                    low = low + some
+        walks = ((keys, at, table) for keys, table in zip(walk_samples(words, at, STEPS), self.tables)) if self.tables else ()
+        everywhere = np.arange(len(words))
+        for keys, places, (seen, known, of, offset) in chain(walks, ((runs(words, n), everywhere, table) for n, table in self.pieces.items())):
+            maybe = np.flatnonzero(seen[keys >> np.uint64(44)])
+            low, high = (np.searchsorted(known, keys[maybe], side) for side in ("left", "right"))
+            while (some := low < high).any():
+                found.append(np.stack([of[low[some]], places[maybe[some]] - offset[low[some]]], 1))
+                low = low + some
         return np.unique(np.concatenate(found), axis=0)
 
     def search(self, texts: pa.Array) -> list[list[dict]]:

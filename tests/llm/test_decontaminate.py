@@ -72,3 +72,13 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     assert decontaminate.leaks(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
     assert decontaminate.leaks(docs.limit(0), docs.withColumnRenamed("doc_id", "item_id")).count() == 0
+
+
+def test_every_edited_copy_of_a_short_item_is_found():
+    pick = random.Random(3)
+    for words in range(5, 25):
+        items = [[f"i{k}x{j}" for j in range(words)] for k in range(60)]
+        copies = [edited(pick, x, words // 5) for x in items]
+        texts = [" ".join([*prose(pick, pick.randint(0, 9)), *x, *prose(pick, pick.randint(0, 9))]) for x in copies]
+        found = decontaminate.Items(list(range(60)), [" ".join(x) for x in items]).search(pa.array(texts))
+        assert [[x["item_id"] for x in some] for some in found] == [[k] for k in range(60)]
