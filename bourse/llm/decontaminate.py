@@ -1,6 +1,7 @@
 """Benchmark items that leaked into a corpus, also with words changed, added or left out.
 
-Texts are compared by their words, without regard to capitals and ASCII punctuation.  An item
+Texts are compared by their words, without regard to capitals and punctuation.  Where a script writes
+no blanks between words, such as Chinese, Japanese or Thai, each character counts as a word.  An item
 is found in a text when at most a fifth of its words must be edited to make it a part of the text.
 
 To find where to look for an item of fewer than 25 words, it is cut into one piece more than words may
@@ -12,12 +13,14 @@ every word of an item, so some start of the text meets each stretch of a copied
 sampled at a few random places, many times over; an item and a text that agree in one sample are
 compared over the whole item by exact edit distance.
 
-Items of fewer than five words are too common to tell a leak by, and match nothing.  A null or
+Items of fewer than five words are too common to tell a leak by inside a text; they are found in texts
+that have the same words and no others.  A null or
 empty text holds nothing.  Equal rows give equal results; items with equal texts are all named.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from functools import reduce
 from itertools import chain
@@ -39,7 +42,7 @@ EDITS = 0.2
 STRIDE = 4
 #: Items of fewer words are looked for by their pieces, longer ones by walks.
 LONG = 25
-#: Items of fewer words match nothing.
+#: Items of fewer words are found only where they are the whole text.
 LEAST = 5
 #: Steps of a walk; a walk moves at about every second step.
 STEPS = 20
@@ -52,12 +55,39 @@ _PART = np.array([not chr(i).isalnum() for i in range(128)] + [False] * 128)
 _LOWER = np.array([ord(chr(i).lower()) if i < 128 else i for i in range(256)], np.uint8)
 
 
+def _kinds() -> np.ndarray:
+    """For each character of up to three bytes: 1 if it is a word of its own, 2 if it parts words."""
+    kinds = np.zeros(1 << 16, np.uint8)
+    # Thai to Tibetan, Burmese, Khmer, and Chinese and Japanese with their wide and narrow forms
+    for first, last in [(0xE00, 0xFFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x312F), (0x31A0, 0x9FFF), (0xA000, 0xA4CF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F)]:
+        kinds[first : last + 1] = 1
+    for i in [*range(0xE00, 0x1100), *range(0x1780, 0x1800), *range(0x2000, 0x2070), *range(0x3000, 0x3100), *range(0xFF00, 0xFF66)]:
+        if unicodedata.category(chr(i))[0] in "PZ":
+            kinds[i] = 2
+    return kinds
+
+
+_KIND = _kinds()
+
+
 def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, and each text's first word (with the end)."""
     b, starts = flat_bytes(texts)
     b = _LOWER[b]
-    begin, end, first = word_spans(b, starts, _PART)
-    return word_hashes(b, begin, end), first
+    wide = np.flatnonzero(b >= 0xE0)  # where characters of three and four bytes begin
+    if not len(wide):
+        begin, end, first = word_spans(b, starts, _PART)
+        return word_hashes(b, begin, end), first
+    long = b[wide] >= 0xF0
+    code = (b[wide].astype(np.int32) & 15) << 12 | (b[wide + 1].astype(np.int32) & 63) << 6 | (b[wide + 2] & 63)
+    kind = np.where(long, (b[wide] == 0xF0) & (b[wide + 1] >= 0xA0), _KIND[code])  # the rarer Chinese characters have four bytes
+    ink, edge = ~_PART[b], np.zeros(len(b) + 1, bool)
+    for i in range(3):
+        ink[wide[kind == 2] + i] = False
+    edge[starts] = edge[wide[kind == 1]] = edge[(wide + 3 + long)[kind == 1]] = True
+    before, after = np.append(False, ink[:-1]), np.append(ink[1:], False)
+    begin, end = np.flatnonzero(ink & (edge[:-1] | ~before)), np.flatnonzero(ink & (edge[1:] | ~after)) + 1
+    return word_hashes(b, begin, end), np.searchsorted(begin, starts)
 
 
 def walk_samples(words: np.ndarray, at: np.ndarray, steps: int) -> Iterator[np.ndarray]:
@@ -115,6 +145,10 @@ class Items:
                 edges = [item.words * i // n for i in range(n + 1)]
                 for a, b in zip(edges, edges[1:]):
                     pieces.setdefault(b - a, []).append((k, a))
+        self.short: dict[bytes, list[int]] = {}  # by all their words
+        for k, (a, b) in enumerate(zip(first, first[1:])):
+            if 0 < b - a < LEAST:
+                self.short.setdefault(words[a:b].tobytes(), []).append(k)
         self.pieces = {}
         for n, some in pieces.items():
             owner, place = np.array(some).T
@@ -146,6 +180,9 @@ class Items:
         of = np.repeat(np.arange(len(texts)), np.diff(first))
         at = np.flatnonzero((np.arange(len(words)) - first[of]) % STRIDE == 0)
         out: list[dict[int, int]] = [{} for _ in range(len(texts))]
+        size = np.diff(first)
+        for d in np.flatnonzero((size > 0) & (size < LEAST)).tolist() if self.short else ():
+            out[d] = dict.fromkeys(self.short.get(words[first[d] : first[d + 1]].tobytes(), ()), 0)
         for k, begin in self.candidates(words, at).tolist():
             item = self.items[k]
             most = int(EDITS * item.words)

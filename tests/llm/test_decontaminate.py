@@ -82,3 +82,10 @@ def test_every_edited_copy_of_a_short_item_is_found():
         texts = [" ".join([*prose(pick, pick.randint(0, 9)), *x, *prose(pick, pick.randint(0, 9))]) for x in copies]
         found = decontaminate.Items(list(range(60)), [" ".join(x) for x in items]).search(pa.array(texts))
         assert [[x["item_id"] for x in some] for some in found] == [[k] for k in range(60)]
+
+
+def test_scripts_without_blanks_and_items_of_few_words():
+    items = ["床前明月光，疑是地上霜。举头望明月，低头思故乡。", "สวัสดีครับยินดีต้อนรับ", "吾輩は猫である。名前はまだ無い。", "Two words", "𠀀𠀁𠀂𠀃𠀄𠀅"]
+    texts = ["他说：床前明月光疑是地上霜，举头看明月，低头思故乡！很好", "ก่อนสวัสดีครับยินดีต้อนรับหลัง", "「吾輩は猫である。名前はまだ無い。」と", "two, words!", "these two words", "x𠀀𠀁𠀂𠀃𠀄𠀅y", "", None]
+    found = decontaminate.Items(list(range(5)), items).search(pa.array(texts))
+    assert [[(x["item_id"], x["edits"]) for x in some] for some in found] == [[(0, 1)], [(1, 0)], [(2, 0)], [(3, 0)], [], [(4, 0)], [], []]
