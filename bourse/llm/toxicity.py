@@ -1,8 +1,9 @@
 """Toxic documents by a support vector machine over a subsequence string kernel.
 
 Two words are alike under the kernel when they share subsequences of three letters, gaps
-included; wider gaps count less.  An insult therefore stays recognisable with letters or
-signs put between its own, and single letters written apart count as one word.
+included; wider gaps count less.  An insult therefore stays recognisable with letters put
+between its own.  Signs and invisible characters are dropped before, however many there are, and
+single letters written apart count as one word.
 
 Labels belong to whole documents, but an insult is one word among many.  Training starts from
 the words of each toxic document that speak most against it by their frequency in both classes,
@@ -18,6 +19,7 @@ classes every score is 0.  Equal texts get equal scores.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +34,7 @@ from bourse.llm.words import word_hashes, word_spans
 #: Letters of the kernel: a to z, and five for the bytes of other letters; 0 is no letter.
 LETTERS = 32
 #: Distances from the first letter of a subsequence to the second, and on to the third.
-STEPS = [(i, j) for i in (1, 2, 3) for j in (1, 2, 3) if i + j < 6]
+STEPS = [(i, j) for i in (1, 2, 3) for j in (1, 2, 3)]
 DECAY = 0.6
 LANDMARKS = 256
 
@@ -50,14 +52,49 @@ def _letters() -> np.ndarray:
 LETTER = _letters()
 
 
-def units(b: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Begin and end of the words to judge, and each text's first; single characters in a row are one word."""
+def _signs() -> np.ndarray:
+    """Which characters of up to three bytes are no letters, digits or vowel signs: also the invisible
+    ones, and the marks that can be put on any letter."""
+    kinds = [unicodedata.category(chr(i))[0] for i in range(1 << 16)]
+    marks = [(0x300, 0x36F), (0x1AB0, 0x1AFF), (0x1DC0, 0x1DFF), (0x20D0, 0x20FF), (0xFE00, 0xFE2F)]
+    return np.array([k not in "LNM" or (k == "M" and any(a <= i <= z for a, z in marks)) for i, k in enumerate(kinds)])
+
+
+SIGN = _signs()
+
+
+def letters_only(b: np.ndarray) -> np.ndarray:
+    """Whether each byte is one that the kernel reads."""
+    keep = LETTER[b] > 0
+    for size, least, most in ((2, 0xC0, 0xDF), (3, 0xE0, 0xEF)):
+        at = np.flatnonzero((b >= least) & (b <= most))
+        code = b[at].astype(np.int32) & (0x1F if size == 2 else 0x0F)
+        for i in range(1, size):
+            code = code << 6 | (b[at + i] & 63)
+        for i in range(1, size):
+            keep[at[SIGN[code]] + i] = False
+    at = np.flatnonzero(b >= 0xF0)
+    at = at[(b[at] == 0xF3) | ((b[at] == 0xF0) & (b[at + 1] == 0x9F))]  # pictures and invisible tags
+    for i in range(1, 4):
+        keep[at + i] = False
+    return keep
+
+
+def units(b: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The letters of all texts, begin and end of the words to judge among them, and each text's first
+    word; single letters in a row are one word."""
     begin, end, first = word_spans(b, starts)
+    keep = letters_only(b)
+    before = np.append(0, np.cumsum(keep))
+    begin, end = before[begin], before[end]
+    filled = end > begin  # the others are signs alone
+    first = np.append(0, np.cumsum(filled))[first]
+    begin, end = begin[filled], end[filled]
     single = end - begin == 1
     on = np.zeros(len(begin) + 1, bool)  # whether a word goes on from the one before
     on[1:-1] = single[1:] & single[:-1]
     on[first] = False
-    return begin[~on[:-1]], end[~on[1:]], (np.cumsum(~on) - 1)[first]
+    return b[keep], begin[~on[:-1]], end[~on[1:]], (np.cumsum(~on) - 1)[first]
 
 
 def subsequences(b: np.ndarray, begin: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
@@ -90,7 +127,7 @@ def worst(texts: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
     out = [np.zeros(0)]
     for some in text_slices(texts, 1 << 20):
         b, starts = flat_bytes(some)
-        begin, end, first = units(b, starts)
+        b, begin, end, first = units(b, starts)
         s = np.append(unit_scores(b, begin, end, weights), 0.0)
         filled, most = np.flatnonzero(np.diff(first)), np.zeros(len(some))
         if len(filled):
@@ -140,7 +177,7 @@ def fit(texts: pa.Array, labels: pa.Array, rounds: int = 5) -> bytes:
     if y.all() or not y.any():
         return np.array([0, 0, -50, *np.zeros(LETTERS**3)], np.float32).tobytes()
     b, starts = flat_bytes(texts)
-    begin, end, first = units(b, starts)
+    b, begin, end, first = units(b, starts)
     same, where, which = np.unique(word_hashes(b, begin, end), return_index=True, return_inverse=True)
     doc = np.repeat(np.arange(len(y)), np.diff(first))
     pairs = np.unique(np.stack([doc, which]), axis=1)  # each word once for each document

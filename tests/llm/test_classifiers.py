@@ -60,6 +60,22 @@ def test_toxicity_finds_held_out_and_altered_insults(spark):
     assert all(got[i] < 0.5 for i, _, _ in odd)
 
 
+def test_toxicity_looks_past_signs_between_all_letters(spark):
+    pick, rows = random.Random(5), []
+    for i in range(800):
+        words = prose(pick, pick.randint(20, 60))
+        if i % 4 == 0:
+            words[pick.randrange(len(words))] = pick.choice(INSULTS)
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    # Altered insults and harmless words, made up for the test.
+    between = ["--", "-*-*-", "\u00b7", "\u00ad", "\u200b", "\u200b\u200d", "\u0336", "\U0001f600", " - "]
+    altered = [(1000 + i, " ".join([*prose(pick, 20), x.join(w), *prose(pick, 20)]), None) for i, (x, w) in enumerate((x, w) for x in between for w in INSULTS)]
+    harmless = [(2000 + i, " ".join([*prose(pick, 20), x.join("pelishka"), *prose(pick, 20)]), None) for i, x in enumerate(between)]
+    got = scores(spark, rows + altered + harmless, toxicity_function, "toxic")
+    assert all(got[i] >= 0.5 for i, _, _ in altered)
+    assert all(got[i] < 0.5 for i, _, _ in harmless)
+
+
 @pytest.mark.parametrize(("make", "label", "score"), [(quality_function, "quality", 1.0), (toxicity_function, "toxic", 0.0)])
 def test_without_labels_or_rows(spark, make, label, score):
     assert scores(spark, [(1, "some words", None)], make, label)[1] == pytest.approx(score, abs=1e-5)
