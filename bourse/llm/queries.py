@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm import bpe, decontaminate, quality, secrets, simhash, substrings, topk, toxicity
+from bourse.llm import bpe, decontaminate, quality, ranked, secrets, simhash, substrings, topk, toxicity
 from bourse.llm import token_files as token_blocks
 from bourse.llm.common import tokenizer_file
 from bourse.llm.labelled import fold
@@ -87,3 +87,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in passages of 35 words that occur elsewhere, and a digest of the rest."""
     found = substrings.repeated_words(read_table(spark, sf_dir, "documents"), window=35)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 best documents for each benchmark item by lexical score."""
+    return ranked.search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), k=20)

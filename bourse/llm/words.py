@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 #: The bytes that part words: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: Each byte with A to Z as small letters.
+LOWER = np.array([i + 32 if 65 <= i <= 90 else i for i in range(256)], np.uint8)
 #: Bytes hashed at once.
 BLOCK = 1 << 20
 
@@ -61,3 +64,9 @@ def word_hashes(b: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray
         out[i:j] = window_sums(_BYTE[b[at : end[j - 1]]], begin[i:j] - at, end[i:j] - at)
         i = j
     return out
+
+
+def compact_words(b: np.ndarray, begin: np.ndarray, end: np.ndarray, space: np.ndarray = SPACE) -> pa.Array:
+    """The words of a buffer, found by :func:`word_spans` with the same ``space``, as an Arrow array."""
+    edges = np.concatenate([[0], np.cumsum(end - begin)])
+    return pa.Array.from_buffers(pa.large_binary(), len(begin), [None, pa.py_buffer(edges), pa.py_buffer(b[~space[b]])])
