@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm import bpe, decontaminate, quality, ranked, secrets, simhash, substrings, topk, toxicity
+from bourse.llm import bpe, decontaminate, phrases, quality, ranked, secrets, simhash, substrings, topk, toxicity
 from bourse.llm import token_files as token_blocks
 from bourse.llm.common import tokenizer_file
 from bourse.llm.labelled import fold
@@ -92,3 +92,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 best documents for each benchmark item by lexical score."""
     return ranked.search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), k=20)
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return phrases.collocations(read_table(spark, sf_dir, "documents"), longest=3, least=10, covered=50, most=2000)
