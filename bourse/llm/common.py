@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -50,3 +51,25 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices start, start + 1, ... of each range, one range after the other."""
     before = np.cumsum(lengths) - lengths
     return np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)
+
+
+def distinct_steps(path: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers for the distinct pairs of two non-negative integers (``step`` may be -1), in order of appearance,
+    and where each pair first occurs."""
+    number, pairs = pd.factorize(path * (int(step.max(initial=0)) + 2) + step + 1)
+    first = np.zeros(len(pairs), np.int64)
+    first[number[::-1]] = np.arange(len(number))[::-1]
+    return number, first
+
+
+def packed(rows: pa.RecordBatch) -> bytes:
+    """Rows as compressed bytes, to be sent as one value."""
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as f:
+        f.write_batch(rows)
+    return out.getvalue().to_pybytes()
+
+
+def unpacked(block: pa.Buffer | bytes) -> pa.Table:
+    """The rows of a value that :func:`packed` made."""
+    return pa.ipc.open_stream(block).read_all()

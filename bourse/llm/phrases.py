@@ -24,23 +24,22 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourse.llm.common import flat_bytes, text_slices
-from bourse.llm.words import LOWER, compact_words, mix, word_hashes, word_spans
+from bourse.llm.common import distinct_steps, flat_bytes, packed, text_slices, unpacked
+from bourse.llm.words import LOWER, compact_words, hashes_of, mix, word_spans
 from bourse.storage import stored_copy
 
 #: Bytes that end a piece of text, and those that part words (the same and blanks).
 BREAK = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 GAP = BREAK | np.isin(np.arange(256), list(b" \t"))
 #: Suffixes that a task may hold at once.
-BUDGET = 2_000_000
+BUDGET = 1_000_000
 #: Bytes of text whose suffixes are counted together before they are sent.
-READ = 16 << 20
+READ = 8 << 20
 
 
 def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -75,19 +74,6 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "lang string, word string, f long").groupBy("lang", "word").agg(F.sum("f").alias("f"))
 
 
-def _distinct(path: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers for the pairs of a node and the next word (-1: none), and where each pair first occurs."""
-    number, pairs = pd.factorize(path * (int(step.max(initial=0)) + 2) + step + 1)
-    first = np.zeros(len(pairs), np.int64)
-    first[number[::-1]] = np.arange(len(number))[::-1]
-    return number, first
-
-
-def _hash(words: pa.Array) -> np.ndarray:
-    b, starts = flat_bytes(words)
-    return word_hashes(b, starts[:-1], starts[1:])
-
-
 def _suffixes(docs: DataFrame, longest: int, groups: int, large) -> DataFrame:
     """``lang, part, block``: the distinct suffixes of a slice of texts that belong to one group, with their counts."""
 
@@ -100,11 +86,11 @@ def _suffixes(docs: DataFrame, longest: int, groups: int, large) -> DataFrame:
                 same = piece[k:] == piece[:-k]
                 ahead[:-k][same] = at[k:][same]
                 steps.append(ahead)
-                path, first = _distinct(path, ahead)
+                path, first = distinct_steps(path, ahead)
             if not len(at):
                 continue
             count, steps = np.bincount(path), [s[first] for s in steps]
-            hashed = np.append(_hash(words), np.uint64(0))
+            hashed = np.append(hashes_of(words), np.uint64(0))
             prefix = hashed[steps[0]]
             divided = np.isin(prefix, large.value.get(lang, []))
             prefix[divided] ^= mix(hashed[steps[1][divided]])
@@ -116,29 +102,22 @@ def _suffixes(docs: DataFrame, longest: int, groups: int, large) -> DataFrame:
                 [*(f"w{k}" for k in range(longest)), "n"],
             )
             ids, edge = np.unique(part[order], return_index=True)
-            blocks = [_packed(rows.slice(a, b - a)) for a, b in zip(edge, [*edge[1:], len(order)])]
+            blocks = [packed(rows.slice(a, b - a)) for a, b in zip(edge, [*edge[1:], len(order)])]
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(ids), pa.string()), pa.array(ids), pa.array(blocks, pa.binary())], ["lang", "part", "block"])
 
     return docs.mapInArrow(cut, "lang string, part long, block binary")
 
 
-def _packed(rows: pa.RecordBatch) -> bytes:
-    out = pa.BufferOutputStream()
-    with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as f:
-        f.write_batch(rows)
-    return out.getvalue().to_pybytes()
-
-
 def _subtrees(longest: int, least: int):
     """A function that builds the subtrees of a group and returns its phrases that occur ``least`` times or more."""
 
     def build(key: tuple, blocks: pa.Table) -> pa.Table:
-        leaves = pa.concat_tables(pa.ipc.open_stream(b.as_buffer()).read_all() for b in blocks["block"])
+        leaves = pa.concat_tables(unpacked(b.as_buffer()) for b in blocks["block"])
         coded = [leaves[f"w{k}"].combine_chunks().dictionary_encode() for k in range(longest)]
         steps = [c.indices.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64) for c in coded]
         n, path, found = leaves["n"].to_numpy(), steps[0], []
         for k in range(1, longest):
-            path, first = _distinct(path, steps[k])
+            path, first = distinct_steps(path, steps[k])
             total = np.bincount(path, n).astype(np.int64)
             held = (total >= least) & (steps[k][first] >= 0)
             words = [c.dictionary.take(pa.array(s[first[held]])) for c, s in zip(coded[: k + 1], steps)]
@@ -158,7 +137,7 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, budget: in
     # Fewer words than the corpus has groups can be this frequent.
     large: dict[str, list[int]] = {}
     for r in words.where(F.col("f") > budget // 4).collect():
-        large.setdefault(r.lang, []).append(int(_hash(pa.array([r.word], pa.binary()))[0]))
+        large.setdefault(r.lang, []).append(int(hashes_of(pa.array([r.word], pa.binary()))[0]))
     shared = docs.sparkSession.sparkContext.broadcast({k: np.array(v, np.uint64) for k, v in large.items()})
     blocks = _suffixes(docs, longest, max(1, -(-2 * suffixes // budget)), shared)
     phrases = blocks.groupBy("lang", "part").applyInArrow(_subtrees(longest, least), "lang string, phrase string, f long")

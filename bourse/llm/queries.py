@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm import bpe, decontaminate, phrases, quality, ranked, secrets, simhash, substrings, topk, toxicity
+from bourse.llm import bpe, decontaminate, phrases, pitman_yor, quality, ranked, secrets, simhash, substrings, topk, toxicity
 from bourse.llm import token_files as token_blocks
 from bourse.llm.common import tokenizer_file
 from bourse.llm.labelled import fold
@@ -97,3 +97,11 @@ def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of two or three words in each language."""
     return phrases.collocations(read_table(spark, sf_dir, "documents"), longest=3, least=10, covered=50, most=2000)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log probability under a model of word pairs that learns from six sevenths of the documents."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.coalesce(fold(F.col("doc_id"), 7) == 2, F.lit(False))
+    found = pitman_yor.scores(docs, train=~held_out)
+    return found.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+from bourse.llm.common import flat_bytes
+
 #: The bytes that part words: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Each byte with A to Z as small letters.
@@ -70,3 +72,9 @@ def compact_words(b: np.ndarray, begin: np.ndarray, end: np.ndarray, space: np.n
     """The words of a buffer, found by :func:`word_spans` with the same ``space``, as an Arrow array."""
     edges = np.concatenate([[0], np.cumsum(end - begin)])
     return pa.Array.from_buffers(pa.large_binary(), len(begin), [None, pa.py_buffer(edges), pa.py_buffer(b[~space[b]])])
+
+
+def hashes_of(words: pa.Array) -> np.ndarray:
+    """A hash of each word of an Arrow array; that of the empty word is 0."""
+    b, starts = flat_bytes(words)
+    return word_hashes(b, starts[:-1], starts[1:])
