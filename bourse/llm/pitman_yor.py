@@ -128,6 +128,17 @@ def _batch(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(columns)
 
 
+def _planes(x: np.ndarray) -> pa.RecordBatch:
+    """Numbers below 2 ** 32 as a column for each of their bytes, which compresses better."""
+    b = x.astype("<u4").view(np.uint8).reshape(-1, 4)
+    return _batch(**{f"b{k}": np.ascontiguousarray(b[:, k]) for k in range(4)})
+
+
+def _numbers(planes: pa.Table) -> np.ndarray:
+    """The numbers that :func:`_planes` parted."""
+    return sum(planes[f"b{k}"].to_numpy().astype(np.int64) << 8 * k for k in range(4))
+
+
 def _slices(docs: DataFrame) -> DataFrame:
     """Slices of texts: ``words`` with their numbers of training tokens, ``tokens`` as numbers of words, ``docs``, and ``common`` words."""
 
@@ -149,11 +160,13 @@ def _slices(docs: DataFrame) -> DataFrame:
                 inside[np.cumsum(n) - 1] = False
                 tokens[inside] = coded.indices.to_numpy(zero_copy_only=False)
                 learned = np.bincount(tokens, np.repeat(train.to_numpy(zero_copy_only=False), n), len(words)).astype(np.int64)
+                frequent = np.argsort(-np.bincount(tokens), kind="stable")  # small numbers for frequent words take less space
+                words, learned, tokens = words.take(pa.array(frequent)), learned[frequent], np.argsort(frequent)[tokens]
                 common = np.flatnonzero(learned > FREQUENT * len(tokens))
                 row = {
                     "slice": number,
                     "words": packed(_batch(word=words, n=learned)),
-                    "tokens": packed(_batch(token=tokens)),
+                    "tokens": packed(_planes(tokens)),
                     "docs": packed(_batch(doc_id=ids, train=train, n=n)),
                     "n": int(learned.sum()),
                     "size": len(tokens),
@@ -174,7 +187,7 @@ class Pairs:
 
     def __init__(self, words: pa.Table, tokens: np.ndarray, parts: int, rooms: tuple[np.ndarray, np.ndarray]):
         hashed = hashes_of(words["word"].combine_chunks()) & _LOW
-        before = np.append(len(hashed) - 1, tokens[:-1])
+        before = np.append(tokens[-1], tokens[:-1])  # the first word follows an end
         self.of_token, self.first = distinct_steps(before.astype(np.int64), tokens.astype(np.int64))
         self.context, self.word = before[self.first], tokens[self.first]
         u, w = hashed[self.context], hashed[self.word]
@@ -197,7 +210,7 @@ def _ask_pairs(slices: DataFrame, parts: int, rooms) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 docs = unpacked(row["docs"])
-                pairs = Pairs(unpacked(row["words"]), unpacked(row["tokens"])["token"].to_numpy(), parts, rooms.value)
+                pairs = Pairs(unpacked(row["words"]), _numbers(unpacked(row["tokens"])), parts, rooms.value)
                 train = np.repeat(docs["train"].to_numpy(), docs["n"].to_numpy())
                 n = np.bincount(pairs.of_token, train, len(pairs.order)).astype(np.int64)[pairs.order]
                 for part, a, b in zip(pairs.parts.tolist(), pairs.edges, pairs.edges[1:]):
@@ -241,10 +254,10 @@ def _seat_part(words_parts: int):
             served = np.concatenate([np.bincount(dish_of[1], tables), np.zeros(len(contexts))])
             left = np.concatenate([np.zeros(len(dish_of[0])), np.bincount(of, discount * tables, len(contexts))])
             to = (mix(names) % np.uint64(words_parts)).astype(np.int64)
-            order = np.argsort(to, kind="stable")
+            order = np.lexsort((names, to))
             ids, edge = np.unique(to[order], return_index=True)
             cut = [order[a:b] for a, b in zip(edge, [*edge[1:], len(order)])]
-            out.append(_rows([-1] * len(ids), ids, 1, [packed(_batch(hash=_short(names[i]), served=served[i].astype(np.float32), left=left[i].astype(np.float32))) for i in cut]))
+            out.append(_rows([-1] * len(ids), ids, 1, [packed(_batch(step=np.diff(names[i], prepend=np.uint64(0)), served=served[i].astype(np.float32), left=left[i].astype(np.float32))) for i in cut]))
         ends = np.cumsum([len(b) for b in blocks])
         answers = [packed(_batch(keep=keep[pair[e - len(b) : e]].astype(np.float32))) for b, e in zip(blocks, ends)]
         return pa.concat_tables([*out, _rows(asked["slice"], asked["part"], 0, answers)])
@@ -292,7 +305,7 @@ def _seat_words(key: tuple, rows: pa.Table) -> pa.Table:
     served, left = np.zeros(len(words)), np.zeros(len(words))
     order = np.argsort(hashed)
     for b in sent:
-        at = order[np.searchsorted(hashed[order], _long(b["hash"]))]
+        at = order[np.searchsorted(hashed[order], np.cumsum(b["step"].to_numpy()))]
         np.add.at(served, at, b["served"].to_numpy())
         np.add.at(left, at, b["left"].to_numpy())
     customers = np.rint(served).astype(np.int64)
@@ -315,7 +328,7 @@ def _score_slice(parts: int, word_parts: int, rooms, totals: tuple[int, float, f
     def run(key: tuple, rows: pa.Table) -> pa.Table:
         by_kind = {k: rows.filter(pa.array(rows["kind"].to_numpy() == k)).sort_by("part") for k in (0, 3, 5, 6, 7)}
         words, tokens, docs = (unpacked(by_kind[k]["block"][0].as_buffer()) for k in (5, 6, 7))
-        tokens = tokens["token"].to_numpy()
+        tokens = _numbers(tokens)
         pairs = Pairs(words, tokens, parts, rooms.value)
         keep = np.empty(len(pairs.order))
         keep[pairs.order] = np.concatenate([unpacked(b.as_buffer())["keep"].to_numpy() for b in by_kind[0]["block"]])
