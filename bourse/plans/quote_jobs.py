@@ -11,6 +11,8 @@ from bourse.operators import quality, quotes, sketches
 from bourse.plans import inputs
 from bourse.plans.inputs import CLEAN_QUOTES_CTE, FOLDER_DAY_SQL, whole_sql
 from bourse.sources import landing
+from bourse.sources.stored import write_by_date
+from bourse.storage import new_work_dir
 
 
 def read_landing_quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -44,6 +46,19 @@ def feed_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.feed_quality(inputs.landing(spark, root), inputs.listings(spark, root))
 
 
+def import_landing_folders(spark: SparkSession, path: str, start: str = "2026-10-01", end: str = "2026-12-31",
+                           work: str | None = None) -> DataFrame:
+    """Quotes from the landing CSV files in the ``{path}/Y/M/D`` folders of a range of days.
+
+    Lines that cannot become quotes are stored under ``{work}/quarantine`` by their folder's day, with the
+    first reason; importing a day again replaces them.
+    """
+    raw = landing.read_landing_folders(spark, path, start, end)
+    rejected = landing.quarantine_landing_rows(raw).where("reason <> 'header'")
+    write_by_date(rejected, f"{work or new_work_dir(spark, 'import')}/quarantine", "landed_on")
+    return landing.valid_landing_quotes(raw).select("landed_on", "symbol", "close", "volume", "date")
+
+
 def universe_filter(spark: SparkSession, root: str, index: str = "IXA") -> DataFrame:
     """Clean quotes of one index's members."""
     return quotes.universe_filter(inputs.quotes(spark, root), inputs.listings(spark, root), index)
@@ -97,6 +112,11 @@ SELECT * FROM landed_quotes
 WHERE {FOLDER_DAY_SQL} BETWEEN DATE '2026-11-02' AND DATE '2026-11-08'
 """
 
+IMPORT_LANDING_FOLDERS_SQL = f"""WITH {CLEAN_QUOTES_CTE}
+SELECT folder_day AS landed_on, symbol, close, volume, date FROM valid
+WHERE folder_day BETWEEN DATE '2026-10-01' AND DATE '2026-12-31'
+"""
+
 _REASON_SQL = f"""CASE
   WHEN coalesce(symbol = 'Symbol' AND close = 'Close' AND volume = 'Volume' AND date = 'Date', false) THEN 'header'
   WHEN NOT coalesce(regexp_full_match(upper(trim(symbol)), '[A-Z0-9]{{1,10}}'), false) THEN 'symbol'

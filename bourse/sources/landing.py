@@ -9,10 +9,11 @@ and filters: no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.functions import folder_day, normalise_symbol, strict_date, valid_symbol, whole_number
+from bourse.sources.csv_files import day_folders, records_by_header
 
 HEADER = ("Symbol", "Close", "Volume", "Date")
 
@@ -34,14 +35,14 @@ def header_flag(raw: DataFrame) -> Column:
 
 def typed_rows(raw: DataFrame) -> DataFrame:
     """Every landing row typed, repeated header lines marked by ``header`` and never ``valid``."""
+    others = [c for c in raw.columns if c not in ("symbol", "close", "volume", "date", "landed_at")]
     typed = raw.select(
-        "path",
-        "line_no",
+        *others,
         normalise_symbol("symbol").alias("symbol"),
         whole_number("close").alias("close"),
         whole_number("volume").alias("volume"),
         strict_date("date").alias("date"),
-        "landed_at",
+        *(c for c in raw.columns if c == "landed_at"),
         header_flag(raw).alias("header"),
     )
     valid = (
@@ -88,7 +89,7 @@ def quarantine_landing_rows(raw: DataFrame) -> DataFrame:
     return (
         raw.withColumn("reason", rejection_reason(raw))
         .where(F.col("reason").isNotNull())
-        .select("path", "line_no", "symbol", "close", "volume", "date", "landed_at", "reason")
+        .select(*raw.columns, "reason")
     )
 
 
@@ -100,3 +101,17 @@ def scan_dates(raw: DataFrame, start: str, end: str) -> DataFrame:
     """
     day = folder_day("path")
     return raw.where(day.between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+
+
+def read_landing_folders(spark: SparkSession, path: str, start: str, end: str) -> DataFrame:
+    """Raw landing rows of the CSV files in the folders ``{path}/Y/M/D`` of the days from ``start`` to ``end``.
+
+    Only these folders are listed and read; a day without one is skipped.  Fields are bound by each file's own header.
+    The rows have the columns of a landing table without line numbers and times, and ``landed_on``, the folder's day.
+    """
+    folders = day_folders(spark, path, start, end)
+    fields = [h.lower() for h in HEADER]
+    if not folders:
+        return spark.createDataFrame([], "path string, symbol string, close string, volume string, date string, landed_on date")
+    day = F.try_to_date(F.regexp_extract("file", "/([0-9]+/[0-9]+/[0-9]+)/[^/]*$", 1), "y/M/d")
+    return records_by_header(spark, folders, fields).select(F.col("file").alias("path"), *fields, day.alias("landed_on"))

@@ -63,3 +63,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(conf).exists(p))
+
+
+def place_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a finished file to ``target`` in one step, in place of a file of that name."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path, options = jvm.org.apache.hadoop.fs.Path, spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    path(target).getFileSystem(conf).mkdirs(path(target).getParent())
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(path(target).toUri(), conf).rename(path(source), path(target), options)
+
+
+def files_like(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern with ``*``, in order."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(pattern)
+    return sorted(f.getPath().toString() for f in p.getFileSystem(conf).globStatus(p) or [])
