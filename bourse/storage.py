@@ -68,10 +68,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def place_file(spark: SparkSession, source: str, target: str) -> None:
     """Move a finished file to ``target`` in one step, in place of a file of that name."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    path, options = jvm.org.apache.hadoop.fs.Path, spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    source, target = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    files = target.getFileSystem(conf)
+    files.mkdirs(target.getParent())
+    if not files.exists(target) and files.rename(source, target):
+        return
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    path(target).getFileSystem(conf).mkdirs(path(target).getParent())
-    jvm.org.apache.hadoop.fs.FileContext.getFileContext(path(target).toUri(), conf).rename(path(source), path(target), options)
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf).rename(source, target, options)
 
 
 def files_like(spark: SparkSession, pattern: str) -> list[str]:
