@@ -76,9 +76,12 @@ def symbol_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def quality_from_counts(counts: DataFrame, listings: DataFrame) -> DataFrame:
+def quality_from_counts(counts: DataFrame, listings: DataFrame, quoted: DataFrame | None = None) -> DataFrame:
     """Per folder day quality counts from :func:`symbol_counts`, which are stored first, as
-    the feed is far larger than they are and they are used more than once."""
+    the feed is far larger than they are and they are used more than once.
+
+    ``quoted`` names the symbols with a valid row dated on each day, in any folder; without it the counts hold all folders.
+    """
     counts = stored_copy(counts)
     known = listings.select("symbol").distinct().withColumn("known", F.lit(True))
     tagged = counts.join(known, "symbol", "left")
@@ -93,7 +96,7 @@ def quality_from_counts(counts: DataFrame, listings: DataFrame) -> DataFrame:
     )
     live = _live_listings_per_day(per_day.select("day"), listings)
     # Listed symbols live on a date that have a valid row dated that date, in any folder.
-    quoted = counts.where("valid > 0").select("symbol", "date").distinct()
+    quoted = counts.where("valid > 0").select("symbol", "date").distinct() if quoted is None else quoted
     live_quoted = (
         quoted.join(listings.select("symbol", "listed_on", "delisted_on"), "symbol", "inner")
         .where(
@@ -111,9 +114,9 @@ def quality_from_counts(counts: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def quality_from_lines(lines: DataFrame, listings: DataFrame) -> DataFrame:
+def quality_from_lines(lines: DataFrame, listings: DataFrame, quoted: DataFrame | None = None) -> DataFrame:
     """Per folder day quality counts from a :func:`line_summary`."""
-    return quality_from_counts(symbol_counts(lines), listings)
+    return quality_from_counts(symbol_counts(lines), listings, quoted)
 
 
 def feed_quality(raw: DataFrame, listings: DataFrame) -> DataFrame:

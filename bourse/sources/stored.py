@@ -72,7 +72,7 @@ def mark_finished(spark: SparkSession, path: str) -> None:
 
 
 def merge_by_date(merged: DataFrame, path: str, partition_col: str = "date") -> None:
-    """Replace the partitions in ``merged``, rows that were derived from the same partitions."""
+    """Replace the partitions in ``merged``, rows that were derived from the same partitions or start a new table."""
     merged.write.mode("overwrite").parquet(_pending(path))
     finish_merge(merged.sparkSession, path, partition_col)
 
