@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from bourse.functions import stripped
 from bourse.operators import indicators as I
 from bourse.operators import reports as R
-from bourse.operators import signals, sketches
+from bourse.operators import backtest, signals, sketches
 from bourse.plans import inputs
 from bourse.plans.inputs import facts_cte, series_cte
 from bourse.schemas import FACT_COLUMNS
+from bourse.storage import stored_copy
 
 
 def latest_rows(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
@@ -74,6 +75,12 @@ def trend_turns(spark: SparkSession, root: str, threshold: float = 0.75) -> Data
     return R.trend_turns(direction_history(spark, root, threshold))
 
 
+def timing_backtest(spark: SparkSession, root: str, threshold: float = 0.75) -> DataFrame:
+    """The trading rule on every session, against always staying in the market."""
+    facts = stored_copy(inputs.backfill(spark, root).select("symbol", "date", "close", *R.BREADTH_AVERAGES))
+    return backtest.timing_backtest(facts, inputs.listings(spark, root), threshold)
+
+
 def exchange_breadth(spark: SparkSession, root: str) -> DataFrame:
     """Breadth per exchange for every session; unlisted symbols left out."""
     listed = inputs.listings(spark, root).select("symbol", "exchange")
@@ -213,6 +220,25 @@ p AS (SELECT date, ma, lag(direction) OVER (PARTITION BY ma ORDER BY date) AS pr
 SELECT * FROM p WHERE previous IS NOT NULL AND previous <> direction
 """
 
+TIMING_BACKTEST_SQL = f"""{_FACTS},
+b AS ({_breadth_sql('facts')}),
+d AS ({_DIRECTION}),
+p AS (
+  SELECT date, (close - lag(close) OVER w) / lag(close) OVER w AS change
+  FROM facts WHERE close > 0 AND symbol IN (SELECT symbol FROM listings) WINDOW w AS (PARTITION BY symbol ORDER BY date)
+),
+r AS (SELECT date, coalesce(avg(change), 0) AS market_return FROM (SELECT DISTINCT date FROM facts) LEFT JOIN p USING (date) GROUP BY date),
+i AS (
+  SELECT date, ma, market_return, coalesce(last_value(CASE WHEN direction <> 'neutral' THEN direction END IGNORE NULLS)
+         OVER (PARTITION BY ma ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 'up', false) AS invested
+  FROM d JOIN r USING (date)
+)
+SELECT date, ma, invested, market_return,
+       exp(sum(CASE WHEN invested THEN ln(1 + market_return) ELSE 0 END) OVER s) AS growth,
+       exp(sum(ln(1 + market_return)) OVER s) AS hold_growth
+FROM i WINDOW s AS (PARTITION BY ma ORDER BY date ROWS UNBOUNDED PRECEDING)
+"""
+
 EXCHANGE_BREADTH_SQL = f"""{_FACTS},
 j AS (SELECT f.*, l.exchange FROM facts f JOIN listings l ON f.symbol = l.symbol)
 {_breadth_sql('j', 'exchange')}

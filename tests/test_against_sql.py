@@ -51,6 +51,7 @@ CASES = [
     (rj.breadth_all_sessions, rj.BREADTH_ALL_SESSIONS_SQL),
     (rj.direction_history, rj.DIRECTION_HISTORY_SQL),
     (rj.trend_turns, rj.TREND_TURNS_SQL),
+    (rj.timing_backtest, rj.TIMING_BACKTEST_SQL),
     (rj.exchange_breadth, rj.EXCHANGE_BREADTH_SQL),
     (rj.index_breadth, rj.INDEX_BREADTH_SQL),
     (rj.membership_breadth, rj.MEMBERSHIP_BREADTH_SQL),
