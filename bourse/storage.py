@@ -10,6 +10,7 @@ machine-local temporary folder: a session without that setting is an error.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,3 +84,18 @@ def files_like(spark: SparkSession, pattern: str) -> list[str]:
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(pattern)
     return sorted(f.getPath().toString() for f in p.getFileSystem(conf).globStatus(p) or [])
+
+
+def run_steps(spark: SparkSession, path: str, steps: Mapping[str, Callable[[], object]]) -> None:
+    """Run ``steps`` in order and record each finished one under ``path``.
+
+    A run that stopped is taken up after its last finished step; once all steps are finished, the next call starts a new
+    run.  The step that a stop interrupts is repeated, so each must leave the same tables when it runs twice.
+    """
+    runs = len(files_like(spark, f"{path}/run-*"))
+    if runs == 0 or all(path_exists(spark, f"{path}/run-{runs}/{name}") for name in steps):
+        runs += 1
+    for name, step in steps.items():
+        if not path_exists(spark, f"{path}/run-{runs}/{name}"):
+            step()
+            touch(spark, f"{path}/run-{runs}/{name}")
