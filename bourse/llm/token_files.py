@@ -4,7 +4,7 @@ Every id takes the fewest bits that hold the vocabulary, so the place of an id f
 index and any range unpacks with a few numpy operations.  The files are Parquet, which Spark
 can write and commit on any file system.  A row is a block:
 
-* ``shard``, ``offset`` - the block's shard, and how many ids of that shard come before it;
+* ``shard``, ``offset``, ``until`` - the block's shard, and how many ids of that shard come before it and before the next;
 * ``doc_id``, ``n_tokens`` - the documents of the block and their numbers of ids, end id included;
 * ``bits``, ``packed`` - the width of an id, and the ids, highest bit first.
 
@@ -33,7 +33,7 @@ from bourse.llm.words import word_spans
 LETTER = np.array([chr(i).isalpha() for i in range(128)] + [False] * 128)
 SIGN = np.array([33 <= i < 127 and not chr(i).isalpha() for i in range(256)])
 
-BLOCK = "shard int, offset long, doc_id array<long>, n_tokens array<int>, bits int, packed binary"
+BLOCK = "shard int, offset long, until long, doc_id array<long>, n_tokens array<int>, bits int, packed binary"
 
 
 def _places(bits: int) -> Iterator[tuple[int, int, int]]:
@@ -111,24 +111,23 @@ def write_tokens(docs: DataFrame, path: str, spec: str, end_id: int, id_col: str
             at = 0
             for some in text_slices(batch.column("text")):
                 ids, counts = encoder.encode(some, end_id)
-                row = {"shard": shard, "offset": offset, "doc_id": batch.column("doc_id").slice(at, len(some)).to_pylist(), "n_tokens": counts.tolist()}
+                row = {"shard": shard, "offset": offset, "until": offset + len(ids), "doc_id": batch.column("doc_id").slice(at, len(some)).to_pylist(), "n_tokens": counts.tolist()}
                 yield pa.RecordBatch.from_pylist([row | {"bits": encoder.bits, "packed": pack(ids, encoder.bits)}], SCHEMA)
                 at, offset = at + len(some), offset + len(ids)
 
     ordered = id_and_text(docs, id_col, text_col).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(blocks, BLOCK).write.option("compression", "zstd").parquet(f"{path}/blocks")
-    n = F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, x: a + x)
-    totals = spark.read.parquet(f"{path}/blocks").groupBy("shard").agg(F.sum(n).alias("n"))
+    totals = spark.read.parquet(f"{path}/blocks").groupBy("shard").agg(F.max("until").alias("n"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # a row for each shard
-    totals.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")).write.parquet(f"{path}/shards")
+    totals.select("shard", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")).write.parquet(f"{path}/shards")
 
 
-SCHEMA = pa.schema([("shard", pa.int32()), ("offset", pa.int64()), ("doc_id", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int32())), ("bits", pa.int32()), ("packed", pa.binary())])
+SCHEMA = pa.schema([("shard", pa.int32()), ("offset", pa.int64()), ("until", pa.int64()), ("doc_id", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int32())), ("bits", pa.int32()), ("packed", pa.binary())])
 
 
 def read_blocks(spark: SparkSession, path: str) -> DataFrame:
     """The blocks with ``start``: how many ids of the whole corpus come before each."""
-    shards = spark.read.parquet(f"{path}/shards")
+    shards = spark.read.parquet(f"{path}/shards").select("shard", "start")
     return spark.read.parquet(f"{path}/blocks").join(F.broadcast(shards), "shard").withColumn("start", F.col("start") + F.col("offset"))
 
 
@@ -149,8 +148,14 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_range(spark: SparkSession, path: str, start: int, end: int) -> np.ndarray:
-    """The ids from index ``start`` to before ``end`` of the whole corpus, from the blocks that hold them."""
-    n = F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, x: a + x)
-    near = read_blocks(spark, path).where((F.col("start") < end) & (F.col("start") + n > start)).select("start", "bits", "packed", n.alias("n"))
-    parts = [unpack(r.packed, r.bits, max(0, start - r.start), min(r.n, end - r.start)) for r in near.orderBy("start").collect()]
+    """The ids from index ``start`` to before ``end`` of the whole corpus, from the blocks that hold them.
+
+    The shards of the range are looked up first, so that Spark can skip all files and row groups without a block of it.
+    """
+    shards = spark.read.parquet(f"{path}/shards").where((F.col("start") < end) & (F.col("start") + F.col("n") > start)).orderBy("start").collect()
+    blocks, parts = spark.read.parquet(f"{path}/blocks").select("shard", "offset", "until", "bits", "packed"), []
+    for shard in shards:
+        first, last = start - shard.start, end - shard.start
+        near = blocks.where((F.col("shard") == shard.shard) & (F.col("offset") < last) & (F.col("until") > first)).orderBy("offset")
+        parts += [unpack(r.packed, r.bits, max(0, first - r.offset), min(r.until, last) - r.offset) for r in near.collect()]
     return np.concatenate([np.zeros(0, np.uint32), *parts])
