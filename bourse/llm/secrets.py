@@ -17,7 +17,7 @@ or repository is one like any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.storage import stored_copy
@@ -37,22 +37,19 @@ SHORTEST = 6
 MOST_OWNERS = 2
 
 
-def _spans(text: Column, kind: str, values: Column) -> Column:
-    """Where each match lies: the texts between the matches and the matches add up to the text."""
+def _matches(text: Column, kind: str) -> Column:
+    """The matches of one kind in order: how far each begins after the end of the one before, its length and the secret in it."""
     pattern, group = PATTERNS[kind]
-    pieces = F.zip_with(F.split(text, pattern, -1), values, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values))  # the last gap has no match after it
+    pieces = F.zip_with(gaps, values, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
 
-    def add(so_far: Column, piece: Column) -> Column:
-        start = so_far["at"] + piece["gap"]
-        end = start + F.length(piece["value"])
+    def match(piece: Column, i: Column) -> Column:
         secret = F.regexp_extract(piece["value"], pattern, group)
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), secret.alias("secret"))
-        return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
+        found = F.struct(F.lit(KINDS.index(kind)).alias("kind"), secret.alias("secret"))
+        return F.struct(i.alias("i"), piece["gap"].alias("gap"), F.length(piece["value"]).alias("size"), found["kind"].alias("kind"), _valid(found).alias("valid"), F.xxhash64(secret).alias("secret"))
 
-    none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,secret:string>>)")
-    matched = F.filter(pieces, lambda p: p["value"].isNotNull())  # the last gap has no match after it
-    found = F.aggregate(matched, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda x: x["spans"])
-    return F.when(F.size(values) > 0, found).otherwise(none)
+    return F.transform(pieces, match)
 
 
 def _valid(span: Column) -> Column:
@@ -62,26 +59,39 @@ def _valid(span: Column) -> Column:
 
 
 def candidates(docs: DataFrame, id_col: str, text_col: str, owner_col: str, repository_col: str) -> DataFrame:
-    """``row, doc_id, text_hash, owner, repository, spans`` of every row, spans by their start."""
+    """``row, doc_id, text_hash, owner, repository, matches`` of every row."""
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
-    rows = docs.select(docs[id_col].alias("doc_id"), docs[owner_col].cast("string").alias("owner"), docs[repository_col].cast("string").alias("repository"), text.alias("text"))
-    values = rows.select("*", *(F.regexp_extract_all("text", F.lit(PATTERNS[k][0]), F.lit(0)).alias(k) for k in KINDS))
-    spans = F.array_sort(F.filter(F.concat(*(_spans(F.col("text"), k, F.col(k)) for k in KINDS)), _valid))
-    hashed = F.transform(spans, lambda s: s.withField("secret", F.xxhash64(s["secret"])))
-    found = values.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"), "owner", "repository", hashed.alias("spans"))
+    matches = F.concat(*(_matches(text, k) for k in KINDS))
+    found = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        docs[id_col].alias("doc_id"),
+        F.xxhash64(text).alias("text_hash"),
+        docs[owner_col].cast("string").alias("owner"),
+        docs[repository_col].cast("string").alias("repository"),
+        matches.alias("matches"),
+    )
     return stored_copy(found)  # row numbers must stay as they are
 
 
+def _placed(found: DataFrame) -> DataFrame:
+    """A row for each valid match of :func:`candidates`, with its ``start`` and ``end`` in the text: the gaps and
+    the matches of a kind add up to the text."""
+    each = found.where(F.size("matches") > 0).select("row", "owner", "repository", F.inline("matches"))
+    until = Window.partitionBy("row", "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    each = each.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(until).cast("int")).where("valid")
+    return each.select("row", "owner", "repository", (F.col("end") - F.col("size")).alias("start"), "kind", "end", "secret")
+
+
 def scan(docs: DataFrame, owner_col: str, repository_col: str, id_col: str = "doc_id", text_col: str = "text", most_owners: int = MOST_OWNERS) -> DataFrame:
     """``doc_id, text_hash, spans`` of every row; a span has ``start, kind, end, owners, repositories,
     example``, kind being an index into KINDS."""
     found = candidates(docs, id_col, text_col, owner_col, repository_col)
-    each = found.where(F.size("spans") > 0).select("row", "owner", "repository", F.explode("spans").alias("span")).select("*", F.col("span.secret").alias("secret"))
+    each = _placed(found)
     owned = each.select("secret", "owner", "repository").distinct().groupBy("secret", "owner").count()
     owners = owned.groupBy("secret").agg(F.count("*").alias("owners"), F.sum("count").alias("repositories"))
     judged = each.join(owners, "secret").withColumn("example", F.col("owners") > most_owners)
-    judged = judged.where(~F.col("example") | (F.col("span.kind") != KINDS.index("opaque")))
-    span = F.struct("span.start", "span.kind", "span.end", "owners", "repositories", "example")
+    judged = judged.where(~F.col("example") | (F.col("kind") != KINDS.index("opaque")))
+    span = F.struct("start", "kind", "end", "owners", "repositories", "example")
     spans = judged.groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("judged"))
     whole = found.join(spans, "row", "left")
     empty = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,owners:bigint,repositories:bigint,example:boolean>>)")
@@ -94,21 +104,34 @@ def described(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+#: Characters of a text that are looked up together when parts of it are taken out.
+CHUNK = 1000
+
+
+def _parts(text: Column, places: Column) -> Column:
+    """The parts of a text from ``first`` to before ``last`` for each place.  The text is cut into chunks once,
+    as every look into a long text walks there from its start."""
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+    number = lambda at: F.floor(at / CHUNK).cast("int")
+
+    def of(chunks: Column) -> Column:
+        near = lambda p: F.array_join(F.slice(chunks, number(p["first"]) + 1, number(p["last"]) - number(p["first"]) + 1), "")
+        return F.transform(places, lambda p: F.substring(near(p), p["first"] % CHUNK + 1, p["last"] - p["first"]))
+
+    return F.transform(F.array(chunks), of)[0]
+
+
 def redacted(docs: DataFrame, owner_col: str, repository_col: str, id_col: str = "doc_id", text_col: str = "text", mark: str = "[secret]") -> DataFrame:
     """``docs`` with every span that looks live replaced by ``mark``; examples stay as they are."""
-    live = F.filter("spans", lambda s: ~s["example"])
-    found = scan(docs, owner_col, repository_col, id_col, text_col).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), live.alias("_live"))
-    found = found.where(F.size("_live") > 0).dropDuplicates(["_id", "_hash"])
-    text = docs[text_col].cast("string")
-
-    def replace(so_far: Column, span: Column) -> Column:
-        fresh = span["start"] >= so_far["at"]
-        before = F.substring(text, so_far["at"] + 1, span["start"] - so_far["at"])
-        out = F.when(fresh, F.concat(so_far["out"], before, F.lit(mark))).otherwise(so_far["out"])
-        return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), out.alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("_live", start, replace, lambda x: F.concat(x["out"], F.substring(text, x["at"] + 1, F.length(text))))
-    same = docs[id_col].eqNullSafe(found["_id"]) & (F.xxhash64(F.coalesce(text, F.lit(""))) == found["_hash"])
-    new = F.when(found["_live"].isNull(), docs[text_col]).otherwise(clean)
-    return docs.join(found, same, "left").select(*(new.alias(c) if c == text_col else docs[c] for c in docs.columns))
+    found = scan(docs, owner_col, repository_col, id_col, text_col).dropDuplicates(["doc_id", "text_hash"])
+    live = found.select("doc_id", "text_hash", F.inline("spans")).where(~F.col("example"))
+    before = Window.partitionBy("doc_id", "text_hash").orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    live = live.withColumn("first", F.coalesce(F.max("end").over(before), F.lit(0)))
+    place = F.when(F.col("start") >= F.col("first"), F.struct("first", F.col("start").alias("last")))  # null: begins inside another
+    kept = live.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_list(place)).alias("kept"), F.max("end").alias("end"))
+    whole = docs.select(F.struct(*docs.columns).alias("row"))
+    text = F.col("row")[text_col].cast("string")
+    same = F.col("row")[id_col].eqNullSafe(F.col("doc_id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("text_hash"))
+    clean = F.concat(F.array_join(_parts(text, F.col("kept")), mark), F.lit(mark), F.substring(text, F.col("end") + 1, F.length(text)))
+    new = F.when(F.col("kept").isNull(), F.col("row")[text_col]).otherwise(clean)
+    return whole.join(kept, same, "left").select(*((new if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns))

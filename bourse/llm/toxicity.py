@@ -182,7 +182,7 @@ def fit(texts: pa.Array, labels: pa.Array, rounds: int = 5) -> bytes:
     doc = np.repeat(np.arange(len(y)), np.diff(first))
     pairs = np.unique(np.stack([doc, which]), axis=1)  # each word once for each document
     toxic, clean = (np.bincount(pairs[1][y[pairs[0]] == k], minlength=len(same)) for k in (True, False))
-    spell = lambda i: b[begin[where[i]] : end[where[i]]].tobytes()[:64]
+    spell = lambda i: b[begin[where[i]] : end[where[i]]].tobytes()
     against = np.log((toxic + 0.1) / y.sum()) - np.log((clean + 0.1) / (~y).sum())
     top = np.full(len(y), -np.inf)
     np.maximum.at(top, pairs[0], against[pairs[1]])

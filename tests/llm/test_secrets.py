@@ -5,6 +5,7 @@ All credentials here are made up for the test.
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -51,3 +52,17 @@ def test_owners_tell_examples_from_live_keys(spark):
 
 def test_empty_table(spark):
     assert scanned(spark, [])[1].count() == 0
+
+
+def test_long_lists_of_checksums_and_clashing_names(spark):
+    """Time grows with the length of a text, not with its square; a column named like one of the scan's own stays."""
+    def lines(n):
+        return "é\U0001f600 start\n" + "".join(f"{i:040x}  file-{i}\n" for i in range(n)) + "end"
+
+    schema, took = "doc_id long, text string, source string, kept string", []
+    for n in (2_000, 30_000):
+        docs, t = spark.createDataFrame([(1, lines(n), "made-up", "x"), (2, "none", "made-up", "y")], schema), time.perf_counter()
+        rows = {r.doc_id: r for r in secrets.redacted(docs, "source", "doc_id").collect()}
+        took.append(time.perf_counter() - t)
+        assert rows[1].text == re.sub("[0-9a-f]{24,}", "[secret]", lines(n)) and (rows[1].kept, rows[2].text) == ("x", "none")
+    assert took[1] < 30 + took[0]
