@@ -37,19 +37,21 @@ SHORTEST = 6
 MOST_OWNERS = 2
 
 
-def _matches(text: Column, kind: str) -> Column:
+MATCH = "struct<i:int,gap:int,size:int,kind:int,valid:boolean,secret:bigint>"
+
+
+def _matches(text: Column, kind: str, values: Column) -> Column:
     """The matches of one kind in order: how far each begins after the end of the one before, its length and the secret in it."""
     pattern, group = PATTERNS[kind]
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values))  # the last gap has no match after it
-    pieces = F.zip_with(gaps, values, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
+    pieces = F.zip_with(F.split(text, pattern, -1), values, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
 
     def match(piece: Column, i: Column) -> Column:
         secret = F.regexp_extract(piece["value"], pattern, group)
         found = F.struct(F.lit(KINDS.index(kind)).alias("kind"), secret.alias("secret"))
         return F.struct(i.alias("i"), piece["gap"].alias("gap"), F.length(piece["value"]).alias("size"), found["kind"].alias("kind"), _valid(found).alias("valid"), F.xxhash64(secret).alias("secret"))
 
-    return F.transform(pieces, match)
+    matched = F.filter(pieces, lambda p: p["value"].isNotNull())  # the last gap has no match after it
+    return F.when(F.size(values) > 0, F.transform(matched, match)).otherwise(F.expr(f"cast(array() as array<{MATCH}>)"))
 
 
 def _valid(span: Column) -> Column:
@@ -61,15 +63,16 @@ def _valid(span: Column) -> Column:
 def candidates(docs: DataFrame, id_col: str, text_col: str, owner_col: str, repository_col: str) -> DataFrame:
     """``row, doc_id, text_hash, owner, repository, matches`` of every row."""
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
-    matches = F.concat(*(_matches(text, k) for k in KINDS))
-    found = docs.select(
+    rows = docs.select(
         F.monotonically_increasing_id().alias("row"),
         docs[id_col].alias("doc_id"),
-        F.xxhash64(text).alias("text_hash"),
+        text.alias("text"),
         docs[owner_col].cast("string").alias("owner"),
         docs[repository_col].cast("string").alias("repository"),
-        matches.alias("matches"),
     )
+    values = rows.select("*", *(F.regexp_extract_all("text", F.lit(PATTERNS[k][0]), F.lit(0)).alias(k) for k in KINDS))
+    matches = F.concat(*(_matches(F.col("text"), k, F.col(k)) for k in KINDS))
+    found = values.select("row", "doc_id", F.xxhash64("text").alias("text_hash"), "owner", "repository", matches.alias("matches"))
     return stored_copy(found)  # row numbers must stay as they are
 
 
