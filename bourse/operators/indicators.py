@@ -42,6 +42,23 @@ def trailing_average(n: int) -> Column:
     frame = by_symbol().rowsBetween(-n, Window.currentRow)
     return round_ratio(F.sum("close").over(frame), F.count("close").over(frame))
 
+def long_averages(trading: DataFrame, spans: list[int]) -> DataFrame:
+    """``symbol, date, close`` and ``ma<n>`` for each span, equal to :func:`trailing_average`.
+
+    Differences of one running sum give all averages, so the work does not grow with the spans.
+    """
+    so_far = by_symbol().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = trading.select(
+        "symbol", "date", "close", F.sum("close").over(so_far).alias("_sum"), F.row_number().over(by_symbol()).alias("_row")
+    )
+    averages = [
+        round_ratio(
+            F.col("_sum") - F.lag("_sum", n + 1, 0).over(by_symbol()), F.least(F.col("_row"), F.lit(n + 1))
+        ).alias(f"ma{n}")
+        for n in spans
+    ]
+    return summed.select("symbol", "date", "close", *averages)
+
 def with_changes(series: DataFrame, horizons=CHANGE_HORIZONS) -> DataFrame:
     return series.select("*", *[trailing_change(n).alias(name) for name, n in horizons])
 

@@ -9,7 +9,7 @@ task instead of all its copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.functions import dayoff_of, fetch_hhmm, folder_day
@@ -50,15 +50,17 @@ def clean_quotes(valid: DataFrame) -> DataFrame:
     return reduce_quotes(valid).withColumn("dayoff", dayoff_of("date"))
 
 
+def session_fetches(valid: DataFrame) -> DataFrame:
+    """One row per symbol, session and fetch time, the last landed one; a close of 0 is no price."""
+    return reduce_quotes(valid.where((F.col("close") > 0) & (dayoff_of("date") == "No")), by=["fetch_hhmm"])
+
+
 def session_candles(valid: DataFrame) -> DataFrame:
     """Open, high, low, close and volume per symbol and session, from all fetches of the day.
 
-    Each fetch counts once, as its last landed row; a close of 0 is no price.  The volume is
-    that of the last fetch, as the feed's volumes are cumulative.
+    Each fetch counts once.  The volume is that of the last fetch, as the feed's volumes are cumulative.
     """
-    priced = valid.where((F.col("close") > 0) & (dayoff_of("date") == "No"))
-    fetches = reduce_quotes(priced, by=["fetch_hhmm"])
-    return fetches.groupBy("symbol", "date").agg(
+    return session_fetches(valid).groupBy("symbol", "date").agg(
         F.min_by("close", "fetch_hhmm").alias("open"),
         F.max("close").alias("high"),
         F.min("close").alias("low"),
@@ -68,6 +70,67 @@ def session_candles(valid: DataFrame) -> DataFrame:
     )
 
 
+def volume_surges(valid: DataFrame, holidays: DataFrame, market: str, n: int = 20, factor: float = 3) -> DataFrame:
+    """The first fetch of each session at which a symbol has traded at least ``factor`` times its usual volume.
+
+    Usual is the mean volume at that time of day on the ``n`` latest earlier sessions that have such a fetch; with fewer
+    there is no surge.  The market's holidays are left out, as the feed repeats the last session's volume on them.
+    """
+    open_days = session_fetches(valid).join(F.broadcast(holiday_days(holidays, market)), "date", "left_anti")
+    before = Window.partitionBy("symbol", "fetch_hhmm").orderBy("date").rowsBetween(-n, -1)
+    usual = open_days.select(
+        "*", F.sum("volume").over(before).alias("traded"), F.count("volume").over(before).alias("sessions")
+    )
+    surges = usual.where((F.col("sessions") == n) & (F.col("traded") > 0) & (F.col("volume") * n >= F.col("traded") * factor))
+    first = surges.groupBy("symbol", "date").agg(F.min(F.struct("fetch_hhmm", "close", "volume", "traded")).alias("s"))
+    return first.select(
+        "symbol",
+        "date",
+        F.lpad(F.col("s.fetch_hhmm").cast("string"), 4, "0").alias("fetch_time"),
+        "s.close",
+        "s.volume",
+        (F.col("s.traded") / n).alias("usual"),
+        (F.col("s.volume") / (F.col("s.traded") / n)).alias("ratio"),
+    )
+
+
+def quote_versions(valid: DataFrame, open_versions: DataFrame | None = None) -> DataFrame:
+    """Every close and volume that each (symbol, date) has had, with the time from which and until which it held.
+
+    At any moment the quote is the one that :func:`clean_quotes` gives from the rows landed until then.  A span begins
+    with ``known_from`` and ends before ``known_to``, NULL while it lasts; ``latest`` is the row that stands for it.
+    ``open_versions`` are lasting spans found earlier: rows landed after their start may prolong or end them, other
+    rows have had their effect and are left out.  A key's window holds the fetches of one symbol on one day.
+    """
+    row = F.struct(*QUOTE_ORDER, "close", "volume")
+    rows = with_quote_order(valid).groupBy("symbol", "date", F.col("landed_at").alias("known_from")).agg(
+        F.max(row).alias("latest")
+    )
+    key = Window.partitionBy("symbol", "date")
+    if open_versions is not None:
+        begun = open_versions.select(*rows.columns, F.lit(True).alias("_begun"))
+        rows = rows.withColumn("_begun", F.lit(False)).unionByName(begun)
+        rows = rows.withColumn("_since", F.max(F.when(F.col("_begun"), F.col("known_from"))).over(key))
+        rows = rows.where(F.col("_begun") | F.col("_since").isNull() | (F.col("known_from") > F.col("_since")))
+    in_time = key.orderBy("known_from")
+    until_now = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = rows.select("symbol", "date", "known_from", F.max("latest").over(until_now).alias("latest"))
+    value = F.struct("latest.close", "latest.volume")
+    turns = held.withColumn("_turn", F.when(value.eqNullSafe(F.lag(value).over(in_time)), 0).otherwise(1))
+    spans = turns.withColumn("_span", F.sum("_turn").over(until_now)).groupBy("symbol", "date", "_span").agg(
+        F.min("known_from").alias("known_from"), F.max("latest").alias("latest")
+    )
+    return spans.select(
+        "symbol",
+        "date",
+        F.col("latest.close").alias("close"),
+        F.col("latest.volume").alias("volume"),
+        "known_from",
+        F.lead("known_from").over(in_time).alias("known_to"),
+        "latest",
+    )
+
+
 def quotes_by_landing_day(valid: DataFrame) -> DataFrame:
     """The clean-quote reduction done separately for each landing folder day.
 

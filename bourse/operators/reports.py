@@ -7,7 +7,7 @@ map-side partial counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.functions import color_of
@@ -93,7 +93,7 @@ def top_movers(ranked: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def breadth(facts: DataFrame, by: list[str] | None = None) -> DataFrame:
+def breadth(facts: DataFrame, by: list[str] | None = None, averages: list[str] = BREADTH_AVERAGES) -> DataFrame:
     """Per date (and ``by`` groups) and average: rows closing at or above it
     (``greater``, a tie counts as above) and minus the rows closing below it
     (``lesser``).  Every (date, ma) of a group with rows gets a row; counts are
@@ -101,7 +101,7 @@ def breadth(facts: DataFrame, by: list[str] | None = None) -> DataFrame:
     """
     by = list(by or [])
     aggs = []
-    for ma in BREADTH_AVERAGES:
+    for ma in averages:
         aggs.append(F.count_if(F.col("close") >= F.col(ma)).alias(f"{ma}_ge"))
         aggs.append(F.count_if(F.col("close") < F.col(ma)).alias(f"{ma}_lt"))
     counts = facts.groupBy("date", *by).agg(*aggs)
@@ -113,7 +113,7 @@ def breadth(facts: DataFrame, by: list[str] | None = None) -> DataFrame:
                     F.col(f"{ma}_ge").cast("bigint").alias("greater"),
                     (-F.col(f"{ma}_lt")).cast("bigint").alias("lesser"),
                 )
-                for ma in BREADTH_AVERAGES
+                for ma in averages
             ]
         )
     )
@@ -141,7 +141,7 @@ def breadth_left_join_shape(breadth_rows: DataFrame) -> DataFrame:
     )
 
 
-def market_direction(breadth_rows: DataFrame, threshold: float = 0.75) -> DataFrame:
+def market_direction(breadth_rows: DataFrame, threshold: float | Column = 0.75) -> DataFrame:
     """``up`` when at least ``threshold`` of the rows close at or above the
     average, ``down`` when at least ``threshold`` close below it, else ``neutral``."""
     total = F.col("greater") - F.col("lesser")

@@ -6,12 +6,13 @@ Each job takes the Spark session and the folder holding the input tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bourse.operators import quality, quotes, sketches
 from bourse.plans import inputs
 from bourse.plans.inputs import CLEAN_QUOTES_CTE, FOLDER_DAY_SQL, whole_sql
 from bourse.sources import landing
-from bourse.sources.stored import write_by_date
+from bourse.sources.stored import finish_merge, merge_by_date, partitions_for, read_by_date, table_exists, write_by_date
 from bourse.storage import new_work_dir
 
 
@@ -30,6 +31,32 @@ def session_candles(spark: SparkSession, root: str) -> DataFrame:
     return quotes.session_candles(inputs.valid_quotes(spark, root))
 
 
+def volume_surges(spark: SparkSession, root: str, n: int = 20, factor: float = 3, market: str = "XSA") -> DataFrame:
+    """The first moment of each session at which a symbol trades far more than usual by that time of day."""
+    return quotes.volume_surges(inputs.valid_quotes(spark, root), inputs.holidays(spark, root), market, n, factor)
+
+
+def quote_versions(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Every version of each daily quote with the time during which it held, kept as a table at ``path``.
+
+    A run takes in the rows landed since the latest one that the table knows.  They add versions and end
+    lasting ones; only the dates they quote are read and rewritten, and ended versions stay as they are.
+    """
+    path = path or new_work_dir(spark, "versions")
+    landed = inputs.valid_quotes(spark, root)
+    if table_exists(spark, path):
+        finish_merge(spark, path)
+        known = read_by_date(spark, path).agg(F.max("latest.landed_at")).first()[0]
+        arrived = landed.where(F.col("landed_at") > F.lit(known)) if known is not None else landed
+        stored = partitions_for(spark, path, arrived)
+        lasting = F.col("known_to").isNull()
+        changed = quotes.quote_versions(arrived, stored.where(lasting))
+        merge_by_date(stored.where(~lasting).unionByName(changed), path)
+    else:
+        write_by_date(quotes.quote_versions(landed), path)
+    return read_by_date(spark, path).select("symbol", "date", "close", "volume", "known_from", "known_to")
+
+
 def scan_dates(spark: SparkSession, root: str, start: str = "2026-11-02", end: str = "2026-11-08") -> DataFrame:
     """Landing rows of the landing days ``[start, end]``, chosen by folder path."""
     return landing.scan_dates(inputs.landing(spark, root), start, end)
@@ -107,6 +134,36 @@ SELECT symbol, date, arg_min(close, hhmm) AS open, max(close) AS high, min(close
 FROM fetched GROUP BY symbol, date
 """
 
+VOLUME_SURGES_SQL = f"""WITH {CLEAN_QUOTES_CTE},
+fetched AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, date, hhmm ORDER BY landed_at DESC, line_no DESC, path DESC) AS rn
+    FROM valid WHERE close > 0 AND isodow(date) <= 5) WHERE rn = 1
+),
+u AS (
+  SELECT *, avg(volume) OVER w AS usual, count(*) OVER w AS sessions FROM fetched
+  WHERE date NOT IN (SELECT holiday FROM holidays WHERE market = 'XSA')
+  WINDOW w AS (PARTITION BY symbol, hhmm ORDER BY date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+)
+SELECT symbol, date, lpad(CAST(hhmm AS VARCHAR), 4, '0') AS fetch_time, close, volume, usual, volume / usual AS ratio
+FROM u WHERE sessions = 20 AND usual > 0 AND volume >= 3 * usual
+QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY hhmm) = 1
+"""
+
+# The quote at each moment at which a row of its key landed, looked up anew among all rows landed until then.
+QUOTE_VERSIONS_SQL = f"""WITH {CLEAN_QUOTES_CTE},
+v AS (SELECT DISTINCT symbol, date, close, volume, landed_at, coalesce(hhmm, -1) AS hhmm, line_no, path FROM valid),
+moments AS (SELECT DISTINCT symbol, date, landed_at AS moment FROM v),
+held AS (
+  SELECT m.symbol, m.date, m.moment, arg_max({{'c': v.close, 'v': v.volume}}, (v.hhmm, v.landed_at, v.line_no, v.path)) AS q
+  FROM moments m JOIN v ON v.symbol = m.symbol AND v.date = m.date AND v.landed_at <= m.moment GROUP BY ALL
+),
+turns AS (SELECT * FROM held QUALIFY q IS DISTINCT FROM lag(q) OVER (PARTITION BY symbol, date ORDER BY moment))
+SELECT symbol, date, q.c AS close, q.v AS volume, moment AS known_from,
+       lead(moment) OVER (PARTITION BY symbol, date ORDER BY moment) AS known_to
+FROM turns
+"""
+
 SCAN_DATES_SQL = f"""
 SELECT * FROM landed_quotes
 WHERE {FOLDER_DAY_SQL} BETWEEN DATE '2026-11-02' AND DATE '2026-11-08'

@@ -15,7 +15,7 @@ from bourse.operators import indicators as I
 from bourse.operators import reports as R
 from bourse.operators import backtest, signals, sketches
 from bourse.plans import inputs
-from bourse.plans.inputs import facts_cte, series_cte
+from bourse.plans.inputs import facts_cte, ratio_sql, series_cte
 from bourse.schemas import FACT_COLUMNS
 from bourse.storage import stored_copy
 
@@ -81,6 +81,21 @@ def timing_backtest(spark: SparkSession, root: str, threshold: float = 0.75) ->
     return backtest.timing_backtest(facts, inputs.listings(spark, root), threshold)
 
 
+def walk_forward_rule(spark: SparkSession, root: str, spans: tuple[int, ...] = (5, 10, 20, 50, 100, 200),
+                      thresholds: tuple[float, ...] = (0.55, 0.65, 0.75, 0.85)) -> DataFrame:
+    """The trading rule chosen for each year from the years before, and whether it lasted."""
+    trading = inputs.series(spark, root).where(F.col("dayoff") == "No")
+    averages = stored_copy(I.long_averages(trading, list(spans)))
+    return backtest.walk_forward(averages, inputs.listings(spark, root), list(spans), list(thresholds))
+
+
+def trend_evidence(spark: SparkSession, root: str, threshold: float = 0.75) -> DataFrame:
+    """Whether stocks rose after uptrends and fell after downtrends, over a day to a year."""
+    facts = stored_copy(inputs.backfill(spark, root).select("symbol", "date", "close", *R.BREADTH_AVERAGES))
+    last_date = facts.agg(F.max("date")).first()[0]
+    return backtest.trend_evidence(facts, inputs.listings(spark, root), last_date, threshold)
+
+
 def exchange_breadth(spark: SparkSession, root: str) -> DataFrame:
     """Breadth per exchange for every session; unlisted symbols left out."""
     listed = inputs.listings(spark, root).select("symbol", "exchange")
@@ -220,14 +235,17 @@ p AS (SELECT date, ma, lag(direction) OVER (PARTITION BY ma ORDER BY date) AS pr
 SELECT * FROM p WHERE previous IS NOT NULL AND previous <> direction
 """
 
-TIMING_BACKTEST_SQL = f"""{_FACTS},
-b AS ({_breadth_sql('facts')}),
-d AS ({_DIRECTION}),
+# The mean change of listed symbols on each date (``r``).
+_RETURNS_SQL = """
 p AS (
   SELECT date, (close - lag(close) OVER w) / lag(close) OVER w AS change
   FROM facts WHERE close > 0 AND symbol IN (SELECT symbol FROM listings) WINDOW w AS (PARTITION BY symbol ORDER BY date)
 ),
-r AS (SELECT date, coalesce(avg(change), 0) AS market_return FROM (SELECT DISTINCT date FROM facts) LEFT JOIN p USING (date) GROUP BY date),
+r AS (SELECT date, coalesce(avg(change), 0) AS market_return FROM (SELECT DISTINCT date FROM facts) LEFT JOIN p USING (date) GROUP BY date)"""
+
+TIMING_BACKTEST_SQL = f"""{_FACTS},
+b AS ({_breadth_sql('facts')}),
+d AS ({_DIRECTION}),{_RETURNS_SQL},
 i AS (
   SELECT date, ma, market_return, coalesce(last_value(CASE WHEN direction <> 'neutral' THEN direction END IGNORE NULLS)
          OVER (PARTITION BY ma ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 'up', false) AS invested
@@ -239,6 +257,53 @@ SELECT date, ma, invested, market_return,
 FROM i WINDOW s AS (PARTITION BY ma ORDER BY date ROWS UNBOUNDED PRECEDING)
 """
 
+def _rule_directions_sql(n: int) -> str:
+    frame = f"OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN {n} PRECEDING AND CURRENT ROW)"
+    return f"""SELECT date, {n} AS n, avg(CASE WHEN close >= ma THEN 1.0 ELSE 0 END) AS above
+FROM (SELECT date, close, {ratio_sql(f'sum(close) {frame}', f'count(*) {frame}')} AS ma FROM facts) GROUP BY date"""
+
+
+WALK_FORWARD_RULE_SQL = f"""{_FACTS},
+above AS ({" UNION ALL ".join(_rule_directions_sql(n) for n in (5, 10, 20, 50, 100, 200))}),
+d AS (
+  SELECT date, n, threshold, CASE WHEN above >= threshold THEN 'up' WHEN 1 - above >= threshold - 1e-12 THEN 'down' END AS signal
+  FROM above, (SELECT CAST(unnest([0.55, 0.65, 0.75, 0.85]) AS DOUBLE) AS threshold)
+),{_RETURNS_SQL},
+i AS (
+  SELECT *, coalesce(last_value(signal IGNORE NULLS)
+         OVER (PARTITION BY n, threshold ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 'up', false) AS invested
+  FROM d JOIN r USING (date)
+),
+y AS (
+  SELECT CAST(year(date) AS INTEGER) AS year, n, threshold, sum(CASE WHEN invested THEN ln(1 + market_return) ELSE 0 END) AS g,
+         sum(ln(1 + market_return)) AS h
+  FROM i GROUP BY ALL
+),
+past AS (
+  SELECT *, sum(g) OVER (PARTITION BY n, threshold ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM y
+),
+near AS (SELECT * FROM past WHERE before IS NOT NULL QUALIFY before >= max(before) OVER (PARTITION BY year) - 1e-9)
+SELECT year, n, threshold, exp(before) AS past_growth, exp(g) AS growth, exp(h) AS hold_growth FROM near
+QUALIFY row_number() OVER (PARTITION BY year ORDER BY n, threshold) = 1
+"""
+
+TREND_EVIDENCE_SQL = f"""{_FACTS},
+b AS ({_breadth_sql('facts')}),
+d AS ({_DIRECTION}),
+prices AS (SELECT symbol, date, close FROM facts WHERE close > 0 AND symbol IN (SELECT symbol FROM listings)),
+horizons(horizon, days) AS (VALUES ('day', 1), ('week', 7), ('month', 31), ('6month', 183), ('year', 365)),
+cases AS (
+  SELECT e.date, horizon, e.close, arg_max(l.close, l.date) AS later
+  FROM prices e, horizons, prices l
+  WHERE l.symbol = e.symbol AND l.date > e.date AND l.date <= e.date + days AND e.date + days <= (SELECT max(date) FROM facts)
+  GROUP BY e.symbol, e.date, horizon, e.close
+)
+SELECT ma, direction, horizon, count(DISTINCT date) AS sessions, count(*) AS cases,
+       count(*) FILTER (later > close) / count(*) AS rising, count(*) FILTER (later < close) / count(*) AS falling,
+       avg((later - close) * 100 / close) AS mean_change
+FROM cases JOIN d USING (date) GROUP BY ma, direction, horizon
+"""
+
 EXCHANGE_BREADTH_SQL = f"""{_FACTS},
 j AS (SELECT f.*, l.exchange FROM facts f JOIN listings l ON f.symbol = l.symbol)
 {_breadth_sql('j', 'exchange')}
