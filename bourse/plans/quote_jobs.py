@@ -44,17 +44,19 @@ def quote_versions(spark: SparkSession, root: str, path: str | None = None) -> D
     """
     path = path or new_work_dir(spark, "versions")
     landed = inputs.valid_quotes(spark, root)
+    versions = quotes.quote_versions(landed)
+    schema = versions.schema  # a table without rows has no file to read it from
     if table_exists(spark, path):
         finish_merge(spark, path)
-        known = read_by_date(spark, path).agg(F.max("latest.landed_at")).first()[0]
+        known = read_by_date(spark, path, schema).agg(F.max("latest.landed_at")).first()[0]
         arrived = landed.where(F.col("landed_at") > F.lit(known)) if known is not None else landed
-        stored = partitions_for(spark, path, arrived)
+        stored = partitions_for(spark, path, arrived, schema)
         lasting = F.col("known_to").isNull()
         changed = quotes.quote_versions(arrived, stored.where(lasting))
         merge_by_date(stored.where(~lasting).unionByName(changed), path)
     else:
-        write_by_date(quotes.quote_versions(landed), path)
-    return read_by_date(spark, path).select("symbol", "date", "close", "volume", "known_from", "known_to")
+        write_by_date(versions, path)
+    return read_by_date(spark, path, schema).select("symbol", "date", "close", "volume", "known_from", "known_to")
 
 
 def scan_dates(spark: SparkSession, root: str, start: str = "2026-11-02", end: str = "2026-11-08") -> DataFrame:

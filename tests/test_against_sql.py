@@ -22,6 +22,8 @@ CASES = [
     (qj.read_landing_quotes, qj.READ_LANDING_QUOTES_SQL),
     (qj.clean_quotes, qj.CLEAN_QUOTES_SQL),
     (qj.session_candles, qj.SESSION_CANDLES_SQL),
+    (qj.volume_surges, qj.VOLUME_SURGES_SQL),
+    (qj.quote_versions, qj.QUOTE_VERSIONS_SQL),
     (qj.scan_dates, qj.SCAN_DATES_SQL),
     (qj.quarantine_landing_rows, qj.QUARANTINE_LANDING_ROWS_SQL),
     (qj.feed_quality, qj.FEED_QUALITY_SQL),
@@ -52,6 +54,8 @@ CASES = [
     (rj.direction_history, rj.DIRECTION_HISTORY_SQL),
     (rj.trend_turns, rj.TREND_TURNS_SQL),
     (rj.timing_backtest, rj.TIMING_BACKTEST_SQL),
+    (rj.walk_forward_rule, rj.WALK_FORWARD_RULE_SQL),
+    (rj.trend_evidence, rj.TREND_EVIDENCE_SQL),
     (rj.exchange_breadth, rj.EXCHANGE_BREADTH_SQL),
     (rj.index_breadth, rj.INDEX_BREADTH_SQL),
     (rj.membership_breadth, rj.MEMBERSHIP_BREADTH_SQL),
