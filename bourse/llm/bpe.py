@@ -115,5 +115,6 @@ def round_trip_function(spark: SparkSession, spec: str):
 def encoded(docs: DataFrame, spec: str, text_col: str = "text", ids_col: str = "ids", decoded_col: str = "decoded") -> DataFrame:
     """``docs`` with the ids of its texts and what these ids decode to; columns of those names are replaced."""
     both = round_trip_function(docs.sparkSession, spec)(docs[text_col])
-    others = [docs[c] for c in docs.columns if c not in (ids_col, decoded_col)]
-    return docs.select(*others, both.alias("_both")).select(*(c for c in docs.columns if c not in (ids_col, decoded_col)), F.col("_both.ids").alias(ids_col), F.col("_both.decoded").alias(decoded_col))
+    others = [c for c in docs.columns if c not in (ids_col, decoded_col)]
+    done = docs.select(F.struct(*others).alias("row"), both.alias("both")) if others else docs.select(both.alias("both"))
+    return done.select(*(F.col("row")[c].alias(c) for c in others), F.col("both.ids").alias(ids_col), F.col("both.decoded").alias(decoded_col))

@@ -13,8 +13,8 @@ every word of an item, so some start of the text meets each stretch of a copied
 sampled at a few random places, many times over; an item and a text that agree in one sample are
 compared over the whole item by exact edit distance.
 
-Items of fewer than five words are too common to tell a leak by inside a text; they are found in texts
-that have the same words and no others.  A null or
+No word of an item of fewer than five may be edited: such an item is found wherever its words stand in a row,
+so a benchmark of very common phrases marks every text that has one.  A null or
 empty text holds nothing.  Equal rows give equal results; items with equal texts are all named.
 """
 
@@ -42,8 +42,6 @@ EDITS = 0.2
 STRIDE = 4
 #: Items of fewer words are looked for by their pieces, longer ones by walks.
 LONG = 25
-#: Items of fewer words are found only where they are the whole text.
-LEAST = 5
 #: Steps of a walk; a walk moves at about every second step.
 STEPS = 20
 #: Independent walks, samples of each, and places in a sample: with a fifth of the words edited, these find 98 of 100 items.
@@ -140,15 +138,11 @@ class Items:
             self.tables = [self._table(k, of[at], offset[at]) for k in walk_samples(words, at, STEPS)]
         pieces: dict[int, list[tuple[int, int]]] = {}  # by their number of words: item, and where in it
         for k, item in enumerate(self.items):
-            if LEAST <= item.words < LONG:
+            if 0 < item.words < LONG:
                 n = int(EDITS * item.words) + 1
                 edges = [item.words * i // n for i in range(n + 1)]
                 for a, b in zip(edges, edges[1:]):
                     pieces.setdefault(b - a, []).append((k, a))
-        self.short: dict[bytes, list[int]] = {}  # by all their words
-        for k, (a, b) in enumerate(zip(first, first[1:])):
-            if 0 < b - a < LEAST:
-                self.short.setdefault(words[a:b].tobytes(), []).append(k)
         self.pieces = {}
         for n, some in pieces.items():
             owner, place = np.array(some).T
@@ -180,9 +174,6 @@ class Items:
         of = np.repeat(np.arange(len(texts)), np.diff(first))
         at = np.flatnonzero((np.arange(len(words)) - first[of]) % STRIDE == 0)
         out: list[dict[int, int]] = [{} for _ in range(len(texts))]
-        size = np.diff(first)
-        for d in np.flatnonzero((size > 0) & (size < LEAST)).tolist() if self.short else ():
-            out[d] = dict.fromkeys(self.short.get(words[first[d] : first[d + 1]].tobytes(), ()), 0)
         for k, begin in self.candidates(words, at).tolist():
             item = self.items[k]
             most = int(EDITS * item.words)

@@ -182,6 +182,7 @@ def one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: st
     text = F.xxhash64(F.coalesce(docs[text_col].cast("string"), F.lit("")))
     found = near_duplicates(docs, shingle, max_bits, id_col, text_col)
     kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    stay = docs.join(kept, docs[id_col].eqNullSafe(kept["_kept"]), "left_semi").withColumn("_text", text)
-    once = Window.partitionBy(id_col, "_text").orderBy("_text")
-    return stay.withColumn("_n", F.row_number().over(once)).where("_n = 1").drop("_n", "_text")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), docs[id_col].alias("id"), text.alias("text"))
+    stay = rows.join(kept, rows["id"].eqNullSafe(kept["_kept"]), "left_semi")
+    once = Window.partitionBy("id", "text").orderBy("text")
+    return stay.withColumn("n", F.row_number().over(once)).where("n = 1").select("row.*")

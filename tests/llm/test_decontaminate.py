@@ -88,4 +88,14 @@ def test_scripts_without_blanks_and_items_of_few_words():
     items = ["床前明月光，疑是地上霜。举头望明月，低头思故乡。", "สวัสดีครับยินดีต้อนรับ", "吾輩は猫である。名前はまだ無い。", "Two words", "𠀀𠀁𠀂𠀃𠀄𠀅"]
     texts = ["他说：床前明月光疑是地上霜，举头看明月，低头思故乡！很好", "ก่อนสวัสดีครับยินดีต้อนรับหลัง", "「吾輩は猫である。名前はまだ無い。」と", "two, words!", "these two words", "x𠀀𠀁𠀂𠀃𠀄𠀅y", "", None]
     found = decontaminate.Items(list(range(5)), items).search(pa.array(texts))
-    assert [[(x["item_id"], x["edits"]) for x in some] for some in found] == [[(0, 1)], [(1, 0)], [(2, 0)], [(3, 0)], [], [(4, 0)], [], []]
+    assert [[(x["item_id"], x["edits"]) for x in some] for some in found] == [[(0, 1)], [(1, 0)], [(2, 0)], [(3, 0)], [(3, 0)], [(4, 0)], [], []]
+
+
+def test_items_of_few_words_are_found_as_often_as_a_plain_search_finds_them():
+    pick = random.Random(4)
+    items = [pick.choices("abcdef", k=n) for n in (1, 2, 3, 4) for _ in range(5)]
+    texts = [pick.choices("abcdefgh", k=pick.randint(0, 12)) for _ in range(200)]
+    found = decontaminate.Items(list(range(20)), [" ".join(x) for x in items]).search(pa.array([" ".join(t) for t in texts]))
+    for text, some in zip(texts, found):
+        within = [k for k, x in enumerate(items) if any(text[i : i + len(x)] == x for i in range(len(text)))]
+        assert [x["item_id"] for x in some] == within
