@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bourse.storage import stored_copy
+
 #: Bytes of text that one step of numpy work takes at once; bounds a task's memory.
 SLICE_BYTES = 4 << 20
 
@@ -21,6 +23,21 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"))
 
 
+def join_each(rows: DataFrame, answers: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``rows`` joined with ``answers``, which has one short row for each value of the column ``key``.
+
+    A value that very many rows share would keep one task busy.  Fewer than a thousand values can hold more than a
+    thousandth of the rows each: their answers are broadcast, and only the other rows move to where their answers are.  A null
+    value has no answer.  Both tables are read several times, so costly ones should be stored before.
+    """
+    most = rows.count() / 1000
+    shared = stored_copy(rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") > most))
+    marked = rows.join(F.broadcast(shared), key, "left")
+    stay = F.col("_n").isNotNull() | F.col(key).isNull()
+    near = F.broadcast(answers.join(F.broadcast(shared.select(key)), key, "left_semi"))
+    return marked.where(stay).join(near, key, how).unionByName(marked.where(~stay).join(answers, key, how)).drop("_n")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The JSON of a tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bourse.llm.common import join_each
 from bourse.storage import stored_copy
 
 
@@ -12,7 +13,8 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Connect each node's larger neighbours to the smallest node beside or at it."""
     both = links.union(links.select("b", "a")).toDF("a", "b")
     least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    # The root of a large group is beside most of its nodes.
+    return join_each(both.where("b > a"), least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def components(links: DataFrame) -> DataFrame:
     as many steps as the logarithm of the longest path; each step is stored before the next.
     """
     links = links.toDF("a", "b").where("a <> b")
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = stored_copy(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         links = stored_copy(_small_star(_large_star(links)))

@@ -28,6 +28,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bourse.llm.common import join_each
 from bourse.storage import stored_copy
 
 _GNU = """Licensed under the GNU {0}*General Public License, version *{2}.
@@ -170,7 +171,7 @@ def notices(files: DataFrame, path_col: str = "path", text_col: str = "text") ->
     some = texts.where(F.lower("text").rlike(f"(?<![a-z0-9])({'|'.join(sorted(spans))})(?![a-z0-9])"))
     parts = some.select("path", F.inline(_windows(F.col("text"), in_licence_file, spans)))
     whole = texts.where(in_licence_file).select("path", F.lit(_WHOLE).alias("of"), _terms(F.col("text")).alias("terms"))
-    compared = parts.union(whole).withColumn("id", F.xxhash64("of", "terms"))
+    compared = stored_copy(parts.union(whole).withColumn("id", F.xxhash64("of", "terms")))
 
     # Equal texts are counted together; that multiplies all their counts alike and leaves the cosine as it is.
     terms = compared.select("id", "of", F.explode("terms").alias("term")).groupBy("id", "of", "term").count()
@@ -188,8 +189,8 @@ def notices(files: DataFrame, path_col: str = "path", text_col: str = "text") ->
     length = weighed.join(ids, "id", "left_semi").select("id", "w").union(others).groupBy("id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
     alike = near.join(length, "id").select("id", "license", F.round(F.col("dot") / F.col("length"), 6).alias("alike")).where(F.col("alike") >= ALIKE)
     rank = F.struct((F.col("license") == "all-rights-reserved").alias("last"), (-F.col("alike")).alias("unlike"), "license")
-    best = alike.groupBy("id").agg(F.min(rank).alias("best"))
-    found = compared.select("path", "id").join(best, "id").groupBy("path").agg(F.min("best").alias("best"))
+    best = stored_copy(alike.groupBy("id").agg(F.min(rank).alias("best")))
+    found = join_each(compared.select("path", "id"), best, "id").groupBy("path").agg(F.min("best").alias("best"))
     return found.select("path", F.col("best.license").alias("license"), (-F.col("best.unlike")).alias("alike"))
 
 
@@ -207,7 +208,9 @@ def file_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     names = F.split("of", "/")
     up = F.transform(F.sequence(F.lit(1), F.size(names)), lambda i: F.struct(i.alias("depth"), F.when(i == F.size(names), F.col("of")).otherwise(F.concat(F.array_join(F.slice(names, 1, i), "/"), F.lit("/"))).alias("dir")))
     root = F.array(F.struct(F.lit(0).alias("depth"), F.lit("").alias("dir")))
-    nearest = dirs.select("of", F.inline(F.concat(root, up))).join(stated, "dir").groupBy("of").agg(F.max_by("above", "depth").alias("above"))
+    # Most directories look at the few at the top.
+    seen = join_each(dirs.select("of", F.inline(F.concat(root, up))), stated, "dir")
+    nearest = stored_copy(seen.groupBy("of").agg(F.max_by("above", "depth").alias("above")))
     own = found.select("path", F.struct("license", "alike", F.col("path").alias("stated_in")).alias("own"))
-    out = paths.withColumn("of", directory(F.col("path"))).join(own, "path", "left").join(nearest, "of", "left")
+    out = join_each(paths.withColumn("of", directory(F.col("path"))), nearest, "of", "left").join(own, "path", "left")
     return out.select("path", F.coalesce("own", "above").alias("x")).select("path", "x.license", "x.alike", "x.stated_in")

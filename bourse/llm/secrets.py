@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bourse.llm.common import join_each
 from bourse.storage import stored_copy
 
 
@@ -89,10 +90,10 @@ def scan(docs: DataFrame, owner_col: str, repository_col: str, id_col: str = "do
     """``doc_id, text_hash, spans`` of every row; a span has ``start, kind, end, owners, repositories,
     example``, kind being an index into KINDS."""
     found = candidates(docs, id_col, text_col, owner_col, repository_col)
-    each = _placed(found)
+    each = stored_copy(_placed(found))
     owned = each.select("secret", "owner", "repository").distinct().groupBy("secret", "owner").count()
     owners = owned.groupBy("secret").agg(F.count("*").alias("owners"), F.sum("count").alias("repositories"))
-    judged = each.join(owners, "secret").withColumn("example", F.col("owners") > most_owners)
+    judged = join_each(each, owners, "secret").withColumn("example", F.col("owners") > most_owners)
     judged = judged.where(~F.col("example") | (F.col("kind") != KINDS.index("opaque")))
     span = F.struct("start", "kind", "end", "owners", "repositories", "example")
     spans = judged.groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("judged"))

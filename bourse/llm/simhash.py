@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourse.llm.common import id_and_text
+from bourse.llm.common import id_and_text, join_each
 from bourse.llm.components import components
 from bourse.storage import stored_copy
 
@@ -171,9 +171,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col
     prints = stored_copy(fingerprints(docs, shingle, id_col, text_col))
     groups = prints.groupBy("fp").agg(F.min("doc_id").alias("first"))
     roots = components(near_links(groups.select("fp"), max_bits)).select(F.col("node").alias("fp"), "root")
-    rooted = groups.join(roots, "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
+    rooted = stored_copy(groups.join(roots, "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root")))
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(rooted.join(least, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    answers = stored_copy(join_each(rooted, least, "root").select("fp", "component_id"))
+    return join_each(prints, answers, "fp").select("doc_id", "fp", "component_id")
 
 
 def one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
