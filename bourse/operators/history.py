@@ -87,6 +87,17 @@ def build_series(history: DataFrame, quotes: DataFrame, as_of: str | None = None
     return _best_row(rows, ["source"]).withColumn("dayoff", dayoff_of("date"))
 
 
+def latest_fetches(rows: DataFrame, as_of: str) -> DataFrame:
+    """The series through ``as_of`` from history rows and quotes that each carry ``fetch``, their place in the order of quotes.
+
+    History rows have none and give way to any quote, so the result is that of :func:`build_series`.  It keeps
+    ``fetch``, and later quotes can be merged into it without the earlier ones.
+    """
+    known = rows.where(F.col("date") <= F.lit(as_of).cast("date")).repartition("symbol")
+    best = known.groupBy("symbol", "date").agg(F.max(F.struct("fetch", "close", "volume")).alias("w"))
+    return best.select("symbol", "date", "w.close", "w.volume", "w.fetch").withColumn("dayoff", dayoff_of("date"))
+
+
 def fill_calendar(series: DataFrame) -> DataFrame:
     """A row for every calendar day between each symbol's first and last row.
 

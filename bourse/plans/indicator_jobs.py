@@ -16,14 +16,14 @@ from bourse.functions import dayoff_of, weekday_name
 from bourse.operators import history as H
 from bourse.operators import indicators as I
 from bourse.operators.quality import feed_quality
-from bourse.operators.quotes import holiday_days, quotes_by_landing_day
-from bourse.operators.replay import replay_facts
+from bourse.operators.quotes import QUOTE_ORDER, holiday_days, quotes_by_landing_day, reduce_quotes
+from bourse.operators.replay import arrivals, facts_of_runs, starting_history
 from bourse.plans import inputs
 from bourse.plans.history_jobs import is_weekend, store_history
 from bourse.plans.inputs import SERIES_END, facts_cte, ratio_sql, series_cte
 from bourse.schemas import FACT_COLUMNS, HISTORY_COLUMNS
 from bourse.sources.csv_files import write_dated_csv
-from bourse.sources.landing import scan_dates
+from bourse.sources.landing import scan_dates, valid_landing_quotes
 from bourse.sources.stored import (
     FACTS_SCHEMA,
     HISTORY_SCHEMA,
@@ -35,7 +35,7 @@ from bourse.sources.stored import (
     write_by_date,
 )
 from bourse.sources.warehouse import insert_dates, upsert_facts
-from bourse.storage import new_work_dir
+from bourse.storage import files_like, new_work_dir, touch
 
 # Doubles go to CSV with two decimals, as the facts are rounded.
 FACT_DECIMALS = {c: 2 for c in FACT_COLUMNS[4:]}
@@ -136,20 +136,28 @@ def bounded_daily_facts(spark: SparkSession, root: str, as_of: str = SERIES_END,
 
     Each run stores the rows that the facts of later days can reach (a symbol's
     last 366 rows and last 51 trading rows) under its day.  The next run starts
-    from the latest earlier day's rows and adds all quotes up to its own day, so
-    skipped days and late files count; only a first run reads the history.  The
-    facts are stored by date and returned as stored.
+    from the latest earlier day's rows and adds the quotes that landed since or are
+    dated later, so skipped days and late files count; only a first run reads the
+    history and the whole feed.  The facts are stored by date and returned as stored.
     """
     work = work or new_work_dir(spark, "bounded")
     day, kept = F.lit(as_of).cast("date"), f"{work}/recent"
-    before = None
+    before, landed = None, inputs.landing(spark, root)
     if table_exists(spark, kept):
         before = read_by_date(spark, kept).where(F.col("run_day") < day).agg(F.max("run_day")).first()[0]
     if before is None:
-        series = inputs.series(spark, root, as_of)
+        known = H.usable_history(inputs.raw_history(spark, root))
     else:
-        rows = read_by_date(spark, kept).where(F.col("run_day") == F.lit(before)).drop("run_day")
-        series = H.build_series(rows, inputs.quotes(spark, root), as_of)
+        known = read_by_date(spark, kept).where(F.col("run_day") == F.lit(before))
+        seen = known.agg(F.max("fetch.landed_at")).first()[0]
+        if seen is not None:  # several files may land at one moment, so the last one is read again
+            since = F.col("landed_at") >= F.lit(str(seen)).cast("timestamp_ntz")
+            landed = landed.where(since | (F.col("date") > before.isoformat()))
+    fetched = reduce_quotes(valid_landing_quotes(landed), keep_order=True).withColumn("fetch", F.struct(*QUOTE_ORDER))
+    if before is None:
+        known = known.withColumn("fetch", F.lit(None).cast(fetched.schema["fetch"].dataType))
+    columns = ["symbol", "date", "close", "volume", "fetch"]
+    series = H.latest_fetches(known.select(*columns).unionByName(fetched.select(*columns)), as_of)
     write_by_date(I.recent_rows(series).withColumn("run_day", day), kept, "run_day")
     recent = read_by_date(spark, kept).where(F.col("run_day") == day).drop("run_day")
     write_by_date(I.facts(recent, as_of, as_of), f"{work}/day_facts")
@@ -197,10 +205,32 @@ def daily_run(spark: SparkSession, root: str, day: str = SERIES_END, work: str |
     return day_facts
 
 
-def replay_daily_runs(spark: SparkSession, root: str, start: str = REPLAY_START, end: str = REPLAY_END) -> DataFrame:
+def replay_daily_runs(spark: SparkSession, root: str, start: str = REPLAY_START, end: str = REPLAY_END,
+                      work: str | None = None) -> DataFrame:
     """The facts the daily runs from ``start`` to ``end`` emitted, each run
-    seeing only the files landed by its day (see :mod:`bourse.operators.replay`)."""
-    return replay_facts(inputs.raw_history(spark, root), inputs.valid_quotes(spark, root), start, end)
+    seeing only the files landed by its day (see :mod:`bourse.operators.replay`).
+
+    Under ``work``: ``before``, the history that the first run found; ``arrived``, what each run added to it, by the
+    run's day, so that the history after any run is one filter; ``facts`` by date; and ``finished``, with a mark for the last
+    day of each call.  A call goes on after the last finished day; a stopped one is repeated and leaves the same tables.
+    """
+    work = work or new_work_dir(spark, "replay")
+    before, arrived, out = f"{work}/before", f"{work}/arrived", f"{work}/facts"
+    finished = [datetime.date.fromisoformat(p.rsplit("/", 1)[-1]) for p in files_like(spark, f"{work}/finished/*")]
+    first = max([start, *((d + datetime.timedelta(days=1)).isoformat() for d in finished)])
+    if first <= end:
+        if not table_exists(spark, before):
+            starting_history(inputs.raw_history(spark, root)).write.mode("overwrite").parquet(before)
+        known = spark.read.parquet(before)
+        schema, day = known.schema, F.col("arrived")
+        if table_exists(spark, arrived):
+            known = known.unionByName(read_by_date(spark, arrived, schema).where(day < F.lit(first).cast("date")))
+        write_by_date(arrivals(known, inputs.valid_quotes(spark, root), first, end), arrived, "arrived")
+        new = read_by_date(spark, arrived, schema).where(day.between(F.lit(first).cast("date"), F.lit(end).cast("date")))
+        write_by_date(facts_of_runs(known.unionByName(new), first, end), out)
+        touch(spark, f"{work}/finished/{end}")
+    emitted = read_by_date(spark, out, FACTS_SCHEMA).select(*FACT_COLUMNS)
+    return emitted.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 
 def late_data_restatements(spark: SparkSession, root: str, start: str = REPLAY_START,

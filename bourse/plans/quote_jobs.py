@@ -16,8 +16,13 @@ from bourse.sources.stored import finish_merge, merge_by_date, partitions_for, r
 from bourse.storage import new_work_dir
 
 
-def read_landing_quotes(spark: SparkSession, root: str) -> DataFrame:
-    """Every landing row typed and flagged valid or not; repeated headers dropped."""
+def read_landing_quotes(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Every landing row typed and flagged valid or not; repeated headers dropped.
+
+    Invalid rows are also set aside under ``{work}/quarantine``, with their path, line number and first reason.
+    """
+    rejected = landing.quarantine_landing_rows(inputs.landing(spark, root)).where("reason <> 'header'")
+    rejected.write.mode("overwrite").parquet(f"{work or new_work_dir(spark, 'landing')}/quarantine")
     return inputs.typed_landing(spark, root)
 
 
@@ -64,9 +69,11 @@ def scan_dates(spark: SparkSession, root: str, start: str = "2026-11-02", end: s
     return landing.scan_dates(inputs.landing(spark, root), start, end)
 
 
-def quarantine_landing_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Landing rows that cannot become quotes, with the first reason."""
-    return landing.quarantine_landing_rows(inputs.landing(spark, root))
+def quarantine_landing_rows(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Landing rows that cannot become quotes, with the first reason, as stored under ``{work}/quarantine``."""
+    path = f"{work or new_work_dir(spark, 'landing')}/quarantine"
+    landing.quarantine_landing_rows(inputs.landing(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def feed_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.functions import stripped
+from bourse.functions import dayoff_of, stripped
 from bourse.operators import indicators as I
 from bourse.operators import reports as R
 from bourse.operators import backtest, signals, sketches
+from bourse.operators.history import usable_history
 from bourse.plans import inputs
-from bourse.plans.inputs import facts_cte, ratio_sql, series_cte
+from bourse.plans.inputs import SERIES_END, facts_cte, ratio_sql, series_cte
 from bourse.schemas import FACT_COLUMNS
 from bourse.storage import stored_copy
 
@@ -26,13 +27,19 @@ def latest_rows(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
 
 
 def latest_sessions(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """All fact rows of the latest ``k`` sessions."""
-    return R.latest_sessions(inputs.backfill(spark, root), k).select(*FACT_COLUMNS)
+    """All fact rows of the latest ``k`` sessions.
+
+    Every weekday with a row is a session, so the dates alone tell the latest ones and the facts are computed once.
+    """
+    dates = usable_history(inputs.raw_history(spark, root)).select("date").union(inputs.valid_quotes(spark, root).select("date"))
+    sessions = dates.where((dayoff_of("date") == "No") & (F.col("date") <= F.lit(SERIES_END).cast("date")))
+    latest = [r.date for r in R.latest_dates(sessions, k).collect()]  # at most k
+    return inputs.backfill(spark, root).where(F.col("date").isin(latest)).select(*FACT_COLUMNS)
 
 
 def movers(spark: SparkSession, root: str) -> DataFrame:
     """The latest session's symbols ranked and coloured per horizon."""
-    return R.movers(inputs.backfill(spark, root))
+    return R.movers_all_dates(latest_sessions(spark, root, 1))
 
 
 def movers_all_dates(spark: SparkSession, root: str) -> DataFrame:

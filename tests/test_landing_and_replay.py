@@ -123,6 +123,18 @@ def test_in_order_runs_resume_and_equal_one_pass(spark, small, scratch):
     assert spark.read.parquet(f"{work}/finished").count() == 4
 
 
+def test_one_pass_replay_resumes_and_keeps_each_runs_history(spark, small, scratch):
+    from bourse.plans.indicator_jobs import replay_daily_runs
+
+    work = f"{scratch}/replay"
+    replay_daily_runs(spark, small, "2026-09-01", "2026-09-08", work)
+    got = replay_daily_runs(spark, small, "2026-09-01", "2026-09-16", work)  # goes on with 09-09
+    want = replay_daily_runs(spark, small, "2026-09-01", "2026-09-16")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    days = {r.arrived for r in spark.read.parquet(f"{work}/arrived").select("arrived").distinct().collect()}
+    assert min(days) == dt.date(2026, 9, 1) and max(days) == dt.date(2026, 9, 16)
+
+
 def test_restatements_list_exactly_the_keys_late_data_changed(spark, scratch):
     from bourse.operators.history import build_series
     from bourse.plans.indicator_jobs import late_data_restatements
