@@ -81,6 +81,19 @@ def test_tables_against_enumeration():
     assert got == pytest.approx(mean / weight, rel=0.1)
 
 
+@pytest.mark.parametrize("customers", [250, 2000])
+def test_few_steps_seat_all_customers(customers):
+    """One dish with very many customers: the default steps suffice for the mean over all seatings."""
+    discount, dishes = 0.5, 40
+    counts = np.array([customers] + [1] * (dishes - 1))
+    t = np.arange(1, customers + 1)
+    rising = np.cumsum(np.log(pitman_yor.STRENGTH + discount * np.arange(dishes - 1 + customers)))[dishes - 1 :]
+    weight = pitman_yor.seatings(customers, discount)[-customers:] + rising - t * math.log(dishes)
+    weight = np.exp(weight - weight.max())
+    got = np.mean([pitman_yor.seat(counts, np.zeros(dishes, int), np.arange(dishes), discount, root=True, seed=s)[0] for s in range(200)])
+    assert got == pytest.approx((weight * t).sum() / weight.sum(), rel=0.1)
+
+
 def test_divided_contexts_and_nothing_to_learn(spark, monkeypatch):
     rows = _corpus(4, 80)
     whole = _scores(spark, rows)
