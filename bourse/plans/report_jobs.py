@@ -335,8 +335,9 @@ def rsi_indicator(spark: SparkSession, root: str, n: int = 14) -> DataFrame:
 def direction_forecast(spark: SparkSession, root: str, cutoff: str = "2026-01-01") -> DataFrame:
     """Probability that each symbol's next trading row closes higher, from a
     model trained on the sessions before ``cutoff`` and scored after it."""
-    series = inputs.series(spark, root)
-    features = signals.direction_features(I.facts(series), signals.rsi(series))
+    series = stored_copy(inputs.series(spark, root))
+    # Scaling, training and scoring each read the features.
+    features = stored_copy(signals.direction_features(I.facts(series), signals.rsi(series)))
     return signals.direction_forecast(features, cutoff)
 
 
