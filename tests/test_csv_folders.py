@@ -49,3 +49,10 @@ def test_landing_folders(spark, scratch):
     assert sorted(map(tuple, aside.collect())) == [(d(1), "B,B", "symbol"), (d(1), "CC", "close"), (d(1), 'line\nbreak "x"', "symbol")]
     assert not any("/10/5/" in f for f in got.inputFiles())
     assert import_landing_folders(spark, f"{scratch}/in", "2025-01-01", "2025-01-05").isEmpty()
+
+
+def test_headers_are_found_without_sorting_all_records(spark, scratch, capsys):
+    _put(f"{scratch}/in/a.csv", "Close,Symbol\n1,AAA\n")
+    read_by_header(spark, f"{scratch}/in", {"symbol": "string", "close": "bigint"}).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
