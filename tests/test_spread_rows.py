@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from bourse.operators.history import history_duplicates
+from bourse.plans import inputs
+from bourse.schemas import LANDING_SCHEMA
+from bourse.sources.stored import write_by_date
+from bourse.storage import files_like
 
 
 def _dealt_before_grouping(df, capsys) -> bool:
@@ -16,3 +22,19 @@ def test_history_duplicates(spark, capsys):
     found = history_duplicates(rows)
     assert _dealt_before_grouping(found, capsys)
     assert [tuple(r) for r in found.collect()] == [("AAA", "2026-01-05", 2, 1, False)]
+
+
+def test_landing_rows(spark, scratch, capsys):
+    path, at = "new_data/2026/9/1/board00000_20260901_1500.csv", dt.datetime(2026, 9, 1, 15, 1)
+    rows = [(path, 2, "AAA", "1100", "9", "2026-09-01", at)]
+    spark.createDataFrame(rows, LANDING_SCHEMA).write.parquet(f"{scratch}/landed_quotes.parquet")
+    found = inputs.quotes(spark, scratch)
+    assert _dealt_before_grouping(found, capsys)
+    assert [r.close for r in found.collect()] == [1100]
+
+
+def test_one_large_partition_is_written_by_all_tasks(spark, scratch):
+    rows = spark.range(0, 100, 1, 4).selectExpr("id", "date'2026-09-01' AS day")
+    write_by_date(rows, f"{scratch}/t", "day", dealt=False)
+    assert len(files_like(spark, f"{scratch}/t/day=*/part-*")) == 4
+    assert spark.read.parquet(f"{scratch}/t").count() == 100
