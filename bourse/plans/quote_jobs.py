@@ -33,12 +33,12 @@ def clean_quotes(spark: SparkSession, root: str) -> DataFrame:
 
 def session_candles(spark: SparkSession, root: str) -> DataFrame:
     """Open, high, low, close and volume of every symbol and session."""
-    return quotes.session_candles(inputs.valid_quotes(spark, root))
+    return quotes.session_candles(inputs.dealt_quotes(spark, root))
 
 
 def volume_surges(spark: SparkSession, root: str, n: int = 20, factor: float = 3, market: str = "XSA") -> DataFrame:
     """The first moment of each session at which a symbol trades far more than usual by that time of day."""
-    return quotes.volume_surges(inputs.valid_quotes(spark, root), inputs.holidays(spark, root), market, n, factor)
+    return quotes.volume_surges(inputs.dealt_quotes(spark, root), inputs.holidays(spark, root), market, n, factor)
 
 
 def quote_versions(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -48,7 +48,7 @@ def quote_versions(spark: SparkSession, root: str, path: str | None = None) -> D
     lasting ones; only the dates they quote are read and rewritten, and ended versions stay as they are.
     """
     path = path or new_work_dir(spark, "versions")
-    landed = inputs.valid_quotes(spark, root)
+    landed = inputs.dealt_quotes(spark, root)
     versions = quotes.quote_versions(landed)
     schema = versions.schema  # a table without rows has no file to read it from
     if table_exists(spark, path):
