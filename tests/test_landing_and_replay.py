@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from bourse.operators.history import clean_history
 from bourse.operators.indicators import facts
 from bourse.operators.quotes import clean_quotes, quotes_by_landing_day
-from bourse.operators.replay import replay_facts
+from bourse.operators.replay import facts_of_runs, replay_facts
+from bourse.plans.indicator_jobs import late_data_restatements
 from bourse.sources.landing import quarantine_landing_rows, read_landing_quotes, valid_landing_quotes
 
 LANDING = "path string, line_no int, symbol string, close string, volume string, date string, landed_at timestamp_ntz"
@@ -166,3 +167,29 @@ def test_restatements_list_exactly_the_keys_late_data_changed(spark, scratch):
         if a != b:
             want[k] = (a is not None, b is not None, a is not None and b is not None)
     assert got == want and want
+
+
+def test_replay_of_a_long_history_with_a_late_quote(spark):
+    """The second run lacks a quote that arrives after it, and still compares with the close 365 rows before its own."""
+    first, run = dt.date(2024, 1, 1), dt.date(2026, 9, 2)
+    days = [first + dt.timedelta(n) for n in range((run - first).days + 1)]
+    late = run - dt.timedelta(1)
+    arrived = {late: run + dt.timedelta(1), run: run}
+    rows = [("AAA", d, 1000 + 7 * n, 5, "Yes" if d.weekday() > 4 else "No", arrived.get(d)) for n, d in enumerate(days)]
+    history = spark.createDataFrame(rows, "symbol string, date date, close long, volume long, dayoff string, arrived date")
+    seen = history.where(F.col("date") != F.lit(late)).drop("arrived")
+    got = facts_of_runs(history, late.isoformat(), run.isoformat()).collect()
+    assert got == facts(seen).where(F.col("date") == F.lit(run)).collect() and len(got) == 1
+
+
+def test_restatements_read_the_feed_once(spark, scratch, capsys):
+    """A quote lands two days late; the run of its own day had no fact for it, and the next one compared without it."""
+    d = [dt.date(2026, 11, n) for n in (2, 3, 4)]
+    landed = [(_path(on, of, "1500"), 2, "AAA", close, "10", of.isoformat(), _ts(on, "1500"))
+              for on, of, close in ((d[0], d[0], "1000"), (d[2], d[1], "1100"), (d[2], d[2], "1200"))]
+    spark.createDataFrame(landed, LANDING).write.parquet(f"{scratch}/landed_quotes.parquet")
+    spark.createDataFrame([("AAA", dt.date(2026, 10, 30), 900, 1, "No")], HISTORY).write.parquet(f"{scratch}/price_history.parquet")
+    found = late_data_restatements(spark, scratch, "2026-11-02", "2026-11-04")
+    found.explain("formatted")
+    assert "landed_quotes" not in capsys.readouterr().out
+    assert [tuple(r) for r in found.collect()] == [("AAA", d[1], False, True, False)]
