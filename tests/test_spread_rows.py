@@ -8,7 +8,7 @@ from bourse.operators.history import history_duplicates
 from bourse.plans import inputs
 from bourse.schemas import LANDING_SCHEMA
 from bourse.sources.landing import valid_landing_quotes
-from bourse.sources.stored import write_by_date
+from bourse.sources.stored import write_by_date, write_parallelism
 from bourse.storage import files_like, table_parts
 
 
@@ -53,3 +53,7 @@ def test_landing_texts_are_parsed_once(spark, capsys):
     found.explain()
     assert not [line for line in capsys.readouterr().out.split("+- ") if line.startswith("Filter") and "decimal" in line]
     assert [(r.symbol, r.close, r.line_no) for r in found.collect()] == [("AAA", 1100, 2)]
+
+
+def test_dates_are_written_by_as_many_tasks_as_a_shuffle_has(spark):
+    assert write_parallelism(spark.range(1)) == max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
