@@ -5,8 +5,9 @@ row per landed line ``(day, path, line_no)`` with its number of copies; copies
 of a line are identical, so its flags are those of any copy.  Then the lines
 are counted by day, symbol and quote date, and all columns follow from these
 counts.  Both steps combine map-side, so a day with a huge number of copies
-ships one partial row per line and task, and the feed is read once.  The same
-line summary is what the streaming version keeps up to date.
+ships one partial row per line and task, and the feed is read once.  The streaming
+version gets the same counts from sums that batches can add to (:func:`row_counts`)
+and from the numbers of each file's lines (:func:`line_numbers`).
 """
 
 from __future__ import annotations
@@ -76,6 +77,31 @@ def symbol_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def row_counts(raw: DataFrame) -> DataFrame:
+    """The landed rows counted like :func:`symbol_counts`, but without telling copies of a line apart: ``lines`` is 0."""
+    rows = typed_rows(raw).withColumn("day", folder_day("path")).where(F.col("day").isNotNull())
+    when_valid = lambda c: F.when(F.col("valid"), F.col(c)).alias(c)
+    return rows.groupBy("day", when_valid("symbol"), when_valid("date")).agg(
+        F.lit(0).cast("bigint").alias("lines"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("header").alias("headers"),
+        F.count_if("valid").alias("valid"),
+    )
+
+
+def line_numbers(raw: DataFrame) -> DataFrame:
+    """Which lines of each landing file there are: a bit for each of the 64 lines of a block."""
+    bit = F.expr("shiftleft(1L, line_no & 63)")
+    files = raw.groupBy("path", F.shiftright("line_no", 6).alias("block")).agg(F.bit_or(bit).alias("lines"))
+    return files.withColumn("day", folder_day("path"))
+
+
+def line_counts(numbers: DataFrame) -> DataFrame:
+    """How many different lines landed on each day, from :func:`line_numbers` of one or more batches."""
+    files = numbers.groupBy("day", "path", "block").agg(F.bit_or("lines").alias("lines"))
+    return files.groupBy("day").agg(F.sum(F.bit_count("lines")).cast("bigint").alias("lines"))
+
+
 def quality_from_counts(counts: DataFrame, listings: DataFrame, quoted: DataFrame | None = None) -> DataFrame:
     """Per folder day quality counts from :func:`symbol_counts`, which are stored first, as
     the feed is far larger than they are and they are used more than once.
@@ -114,12 +140,7 @@ def quality_from_counts(counts: DataFrame, listings: DataFrame, quoted: DataFram
     )
 
 
-def quality_from_lines(lines: DataFrame, listings: DataFrame, quoted: DataFrame | None = None) -> DataFrame:
-    """Per folder day quality counts from a :func:`line_summary`."""
-    return quality_from_counts(symbol_counts(lines), listings, quoted)
-
-
 def feed_quality(raw: DataFrame, listings: DataFrame) -> DataFrame:
     """Per landing folder day: rows, repeated headers, invalid rows, repeats,
     late rows, unknown symbols, and live listed symbols with no quote."""
-    return quality_from_lines(line_summary(raw), listings)
+    return quality_from_counts(symbol_counts(line_summary(raw)), listings)
